@@ -31,7 +31,7 @@ def try_compact_date(c: Column | str) -> Column:
     """Parse a yyyyMMdd value, giving NULL where it is not a calendar date."""
     text = _col(c).cast("string")
     return F.when(
-        text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, F.lit(COMPACT_DATE_FORMAT))
+        text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, COMPACT_DATE_FORMAT)
     )
 
 

@@ -15,10 +15,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from lineledger.config import GMM, KRTV, RunWindow
+from lineledger.operators import load_audit as audit_rows
+from lineledger.operators import stack_by_name
+from lineledger.plans import approx as A
+from lineledger.plans import groups as G
+from lineledger.plans import history as H
+from lineledger.plans import quality
+from lineledger.plans import reports as R
 from lineledger.plans import snapshot as snap
 from lineledger.plans import staging
-from lineledger.sources import Sources
+from lineledger.sources import Sources, TableStore, workspace_root
+from lineledger.sources.store import new_commit_id
 
 SCENARIO = RunWindow(start=dt.date(2024, 9, 1), run_date=dt.date(2024, 12, 18))
 # Run date of the backfill that seeds the history before a daily refresh.
@@ -73,3 +83,381 @@ def latest_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest qualifying GMM base row per line key and month, without enrichment."""
     src = _sources(spark, source_dir)
     return snap.latest_per_month(GMM, src.table("customer_base"), SCENARIO)
+
+
+
+def snapshot_for(spark: SparkSession, source_dir: str, family_name: str) -> DataFrame:
+    fam = GMM if family_name == "GMM" else KRTV
+    return snap.monthly_snapshot(fam, _sources(spark, source_dir), SCENARIO)
+
+
+def current_month_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The GMM snapshot rows a daily refresh merges: the run date's month.
+
+    Only that month of the customer base is read; routers, services and
+    decoders keep the whole window.
+    """
+    month = SCENARIO.current_month
+    df = snap.monthly_snapshot(GMM, _sources(spark, source_dir), SCENARIO, base_since=month)
+    return df.where(F.col("MES") == F.lit(month))
+
+
+def family_snapshots_combined(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both family snapshots stacked, with a FAMILY label."""
+    src = _sources(spark, source_dir)
+    return stack_by_name(
+        [
+            snap.monthly_snapshot(fam, src, SCENARIO).withColumn("FAMILY", F.lit(fam.name))
+            for fam in (GMM, KRTV)
+        ]
+    )
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per family, the snapshot rows in the slice a refresh merges, with the window."""
+    src = _sources(spark, source_dir)
+    month = SCENARIO.current_month
+    frames = []
+    for fam in (GMM, KRTV):
+        sl = snap.latest_per_month(fam, src.table("customer_base"), SCENARIO, base_since=month)
+        frames.append(audit_rows(sl.where(F.col("MES") == F.lit(month)), fam.name, SCENARIO.start, SCENARIO.run_date))
+    return stack_by_name(frames)
+
+
+# -- history scenarios -------------------------------------------------------
+
+
+def fresh_store(spark: SparkSession) -> TableStore:
+    """A new, empty table store under the session's checkpoint directory."""
+    return TableStore(spark, f"{workspace_root(spark)}/lineledger-{new_commit_id()}")
+
+
+def _run(spark, source_dir, store, family, run_date=None) -> H.FamilyRun:
+    window = SCENARIO if run_date is None else SCENARIO.with_run_date(run_date)
+    return H.FamilyRun(family, _sources(spark, source_dir), store, window)
+
+
+def ensure_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the empty GMM history (once) and return its rows: none."""
+    store = fresh_store(spark)
+    base = _sources(spark, source_dir).table("customer_base")
+    name = H.table_names(GMM)["history"]
+    H.ensure_history(store, name, base.schema)
+    H.ensure_history(store, name, base.schema)
+    return store.read(name)
+
+
+def _backfill(spark, source_dir, family, run_date=None, store=None):
+    store = store or fresh_store(spark)
+    _run(spark, source_dir, store, family, run_date).run("backfill")
+    return store
+
+
+def history_backfill_gmm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First load of the GMM history: every month of the window."""
+    store = _backfill(spark, source_dir, GMM)
+    return store.read(H.table_names(GMM)["history"])
+
+
+def history_backfill_krtv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First load of the KRTV history: every month of the window."""
+    store = _backfill(spark, source_dir, KRTV)
+    return store.read(H.table_names(KRTV)["history"])
+
+
+def _daily(spark, source_dir, family, store=None):
+    store = _backfill(spark, source_dir, family, BACKFILL_DATE, store)
+    _run(spark, source_dir, store, family).run("current")
+    return store
+
+
+def daily_refresh_gmm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMM daily refresh on 2024-12-18 over a history backfilled on 2024-12-10."""
+    store = _daily(spark, source_dir, GMM)
+    return store.read(H.table_names(GMM)["history"])
+
+
+def daily_refresh_krtv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KRTV daily refresh on 2024-12-18 over a history backfilled on 2024-12-10."""
+    store = _daily(spark, source_dir, KRTV)
+    return store.read(H.table_names(KRTV)["history"])
+
+
+def daily_refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both family refreshes with one run date, then the unified table."""
+    store = fresh_store(spark)
+    src = _sources(spark, source_dir)
+    for fam in (GMM, KRTV):
+        _backfill(spark, source_dir, fam, BACKFILL_DATE, store)
+    return H.refresh_all((GMM, KRTV), src, store, SCENARIO)
+
+
+def unified_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both backfilled histories published as one stacked table."""
+    store = fresh_store(spark)
+    for fam in (GMM, KRTV):
+        _backfill(spark, source_dir, fam, None, store)
+    return H.unify(store, [H.table_names(f)["history"] for f in (GMM, KRTV)])
+
+
+def history_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload October and November of a GMM history from a fresh snapshot."""
+    store = _backfill(spark, source_dir, GMM, BACKFILL_DATE)
+    run = _run(spark, source_dir, store, GMM)
+    return run.reload(dt.date(2024, 10, 1), dt.date(2024, 11, 30))
+
+
+def delete_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete October and November from a backfilled GMM history."""
+    store = _backfill(spark, source_dir, GMM)
+    name = H.table_names(GMM)["history"]
+    H.delete_period(store, name, dt.date(2024, 10, 1), dt.date(2024, 11, 30))
+    return store.read(name)
+
+
+def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge every month of the 2024-12-18 snapshot into the 2024-12-10 history."""
+    store = _backfill(spark, source_dir, GMM, BACKFILL_DATE)
+    name = H.table_names(GMM)["history"]
+    source = snap.monthly_snapshot(GMM, _sources(spark, source_dir), SCENARIO)
+    H.merge_slice(store, name, source, H.months_between(SCENARIO.start, SCENARIO.run_date))
+    return store.read(name)
+
+
+def restart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A GMM refresh stopped after writing its files, then run again to the end."""
+    store = _backfill(spark, source_dir, GMM, BACKFILL_DATE)
+    run = _run(spark, source_dir, store, GMM)
+    try:
+        run.run("current", stop_after="history_write")
+    except H.RefreshStopped:
+        pass
+    return run.run("current")
+
+
+def history_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(PK, MES) pairs where the refreshed history differs from a fresh backfill."""
+    refreshed = daily_refresh_gmm(spark, source_dir)
+    backfilled = history_backfill_gmm(spark, source_dir)
+    return H.compare_histories(refreshed, backfilled)
+
+
+def history_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(PK, MES) pairs stored more than once in the unified history after a refresh."""
+    return H.repeated_keys(daily_refresh_all(spark, source_dir))
+
+
+
+# -- reports -----------------------------------------------------------------
+
+# Months the scenario's reports cover and the range movement reports compare.
+FIRST_COMPARED = dt.date(2024, 10, 1)
+LAST_COMPARED = dt.date(2024, 12, 1)
+
+
+def _snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return R.labelled([(fam.name, snap.monthly_snapshot(fam, src, SCENARIO)) for fam in (GMM, KRTV)])
+
+
+def _qualifying(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = _sources(spark, source_dir).table("customer_base")
+    return R.labelled([(fam.name, snap.qualifying_base(fam, base, SCENARIO)) for fam in (GMM, KRTV)])
+
+
+def device_coverage_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines with a router, a decoder, both or neither, per family, brand and month."""
+    return R.device_coverage_monthly(_snapshots(spark, source_dir))
+
+
+def lines_without_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of the current month with neither a router model nor a decoder."""
+    return R.lines_without_devices(_snapshots(spark, source_dir), SCENARIO.current_month)
+
+
+def line_month_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, lost and kept lines per family, brand and month."""
+    return R.line_month_movements(_snapshots(spark, source_dir), FIRST_COMPARED, LAST_COMPARED)
+
+
+def line_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last month and months present per family and line."""
+    return R.line_tenure(_snapshots(spark, source_dir))
+
+
+def top_router_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three router models attached to most lines per family, brand and month."""
+    return R.top_router_models(_snapshots(spark, source_dir))
+
+
+def footprint_owner_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per month and footprint owner across both families."""
+    return R.footprint_owner_mix(_snapshots(spark, source_dir))
+
+
+def lines_lost_router(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMM lines whose active router disappeared from one month to the next."""
+    src = _sources(spark, source_dir)
+    snapshot = snap.monthly_snapshot(GMM, src, SCENARIO)
+    return R.lines_lost_router(snapshot, src.table("router_gmm"), FIRST_COMPARED, LAST_COMPARED)
+
+
+def lines_lost_decoder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMM customers whose decoder disappeared while they kept a line."""
+    src = _sources(spark, source_dir)
+    snapshot = snap.monthly_snapshot(GMM, src, SCENARIO)
+    return R.lines_lost_decoder(
+        snapshot, src.table("tv_gmm"), "device_data.modelName", FIRST_COMPARED, LAST_COMPARED, SCENARIO.run_date
+    )
+
+
+def services_without_router(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fixed end-of-period services of each family that match no router."""
+    src = _sources(spark, source_dir)
+    cols = ["BRAND_DS", "CUSTOMER_ID", "SERVICE_ID_SEMANTIC", "PROVISIONING_CODE", "PROVCODE_ID_ROUTER"]
+    tables = R.labelled(
+        [(fam.name, staging.service_routers(fam, src, SCENARIO).select(*cols)) for fam in (GMM, KRTV)]
+    )
+    return R.services_without_router(tables)
+
+
+def orphan_routers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active GMM router codes matching no fixed end-of-period service."""
+    src = _sources(spark, source_dir)
+    return R.orphan_routers(
+        staging.routers(GMM, src, SCENARIO), staging.fixed_services(GMM, src, SCENARIO)
+    )
+
+
+def shared_phone_services(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phones with more than one fixed service for one customer and brand."""
+    return R.shared_phone_services(staging.fixed_services(GMM, _sources(spark, source_dir), SCENARIO))
+
+
+def customers_multi_decoder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with two or more decoder models in the window."""
+    src = _sources(spark, source_dir)
+    return R.customers_multi_decoder(
+        R.labelled([(fam.name, staging.decoders(fam, src, SCENARIO)) for fam in (GMM, KRTV)])
+    )
+
+
+def decoder_without_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMM decoder owners with no qualifying GMM line."""
+    src = _sources(spark, source_dir)
+    return R.decoder_without_base(
+        staging.decoders(GMM, src, SCENARIO),
+        snap.qualifying_base(GMM, src.table("customer_base"), SCENARIO),
+    )
+
+
+def router_activity_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days seen and days active per GMM router code and month."""
+    return R.router_activity_monthly(_sources(spark, source_dir).table("router_gmm"), SCENARIO.start)
+
+
+def _sightings(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return R.router_sightings(src.table("router_gmm"), src.table("router_krtv"))
+
+
+def router_first_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last sighting and owners per family and router code."""
+    return R.router_first_last_seen(_sightings(spark, source_dir))
+
+
+def routers_multi_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Router codes reported with more than one model since the start."""
+    return R.routers_multi_model(_sightings(spark, source_dir), SCENARIO.start)
+
+
+def case_only_code_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services whose code matches an active GMM router only ignoring case."""
+    src = _sources(spark, source_dir)
+    routers_raw = src.table("router_gmm").where(
+        (F.col("data_day_dt") >= F.lit(SCENARIO.start)) & (F.col("active_router_lg") == F.lit(True))
+    )
+    return R.case_only_code_matches(staging.fixed_services(GMM, src, SCENARIO), routers_raw)
+
+
+def tariff_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose tariff text changes within a month."""
+    return R.tariff_changes(_qualifying(spark, source_dir))
+
+
+def base_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Qualifying rows and lines per family, brand and day."""
+    return R.base_daily_counts(_qualifying(spark, source_dir))
+
+
+def null_pk_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Qualifying rows with a NULL line key per family and month."""
+    return R.null_pk_lines(_qualifying(spark, source_dir))
+
+
+def pk_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line keys produced by more than one key tuple."""
+    return R.pk_collisions(_qualifying(spark, source_dir))
+
+
+def late_base_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Base rows per month loaded after the month closed."""
+    return R.late_base_rows(_sources(spark, source_dir).table("customer_base"))
+
+
+def brand_list_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Base brand values that no family accepts."""
+    return R.brand_list_check(_sources(spark, source_dir).table("customer_base"))
+
+
+def telemetry_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored against distinct rows for each source table."""
+    src = _sources(spark, source_dir)
+    names = ("customer_base", "services", "router_gmm", "router_krtv", "tv_gmm", "tv_krtv")
+    return R.telemetry_repeats([(n, src.table(n)) for n in names])
+
+
+def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of values that would stop the refresh; raises if one would."""
+    src = _sources(spark, source_dir)
+    checks = quality.source_checks(src.table("customer_base"), src.table("services"), SCENARIO.start)
+    return quality.require_clean_sources(spark, checks)
+
+
+def read_base_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer-base shard read as one table, columns aligned by name."""
+    return _sources(spark, source_dir).table("customer_base")
+
+
+def line_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fixed services grouped through shared phones or provisioning codes."""
+    services = staging.fixed_services(GMM, _sources(spark, source_dir), SCENARIO)
+    nodes, edges = G.service_links(services)
+    return G.connected_groups(nodes, edges)
+
+
+def approx_lines_per_brand_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct lines per family, brand and month."""
+    return A.approx_lines_per_brand_month(_qualifying(spark, source_dir))
+
+
+def approx_tv_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct decoder customers per family and month."""
+    src = _sources(spark, source_dir)
+    tv = R.labelled(
+        [
+            ("GMM", src.table("tv_gmm").select("customer_id", "data_day_dt")),
+            ("KRTV", src.table("tv_krtv").select("customer_id", "data_day_dt")),
+        ]
+    )
+    return A.approx_tv_customers(tv)
+
+
+def approx_sightings_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate P50/P90/P99 of days seen per router, per family and month."""
+    return A.approx_sightings_quantiles(_sightings(spark, source_dir), SCENARIO.start)
+
+
+def approx_top_router_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Router models with at least 5% of sightings since the start."""
+    return A.top_router_model_shares(_sightings(spark, source_dir), SCENARIO.start)

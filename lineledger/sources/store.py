@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -272,11 +272,18 @@ class TableStore:
             None if entry is None else entry["version"],
         )
 
-    def rewrite_partitions(self, name: str, df: DataFrame, partitions: Sequence[str]) -> None:
+    def rewrite_partitions(
+        self,
+        name: str,
+        df: DataFrame,
+        partitions: Sequence[str],
+        before_commit: Callable[[], None] | None = None,
+    ) -> None:
         """Replace exactly ``partitions`` with the rows of ``df``.
 
         Rows must fall in the listed partitions; a listed partition without rows
-        ends up empty; all other partitions are untouched.  ``df`` is bound to
+        ends up empty; all other partitions are untouched.  ``before_commit`` runs
+        once the files are written and before the log entry makes them visible.  ``df`` is bound to
         the table's schema by name and must match it exactly.
         """
         entry = self._live(name)
@@ -296,6 +303,8 @@ class TableStore:
                 # Nothing is committed, so the stray files stay invisible.
                 raise StoreError(f"rows outside partitions {wanted}: {stray}")
             data.update({p: commit for p in written})
+        if before_commit is not None:
+            before_commit()
         self._commit(
             name,
             {"state": "live", "schema": entry["schema"], "partition_by": part, "data": data},
