@@ -26,12 +26,8 @@ class MergeConflict(ValueError):
     """Several source rows would update the same target row."""
 
 
-def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        term = left[k] == right[k]
-        cond = term if cond is None else cond & term
-    return cond
+def _equal(a, b, null_safe: bool):
+    return a.eqNullSafe(b) if null_safe else a == b
 
 
 def check_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
@@ -62,11 +58,13 @@ def upsert(
     keys: Sequence[str],
     update_columns: Sequence[str],
     check: bool = True,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` and return the merged rows.
 
     The result has the target's columns in the target's order; the source is
-    bound by name and must carry every target column.
+    bound by name and must carry every target column.  With ``null_safe`` a
+    NULL key part matches NULL, for tables whose NULL key is one group.
     """
     columns = target.columns
     missing = [c for c in columns if c not in source.columns]
@@ -83,7 +81,7 @@ def upsert(
     s = src.alias("s")
     cond = None
     for k in keys:
-        term = F.col(f"t.{k}") == F.col(f"s.{k}")
+        term = _equal(F.col(f"t.{k}"), F.col(f"s.{k}"), null_safe)
         cond = term if cond is None else cond & term
     updated = t.join(s, cond, "left").select(
         *[
@@ -99,7 +97,7 @@ def upsert(
     sa = source.alias("sa")
     cond = None
     for k in keys:
-        term = F.col(f"sa.{k}") == F.col(f"tk.{k}")
+        term = _equal(F.col(f"sa.{k}"), F.col(f"tk.{k}"), null_safe)
         cond = term if cond is None else cond & term
     inserted = sa.join(tk, cond, "left_anti").select(*columns)
     return updated.unionByName(inserted)

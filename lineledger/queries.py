@@ -28,6 +28,7 @@ from lineledger.plans import reports as R
 from lineledger.plans import snapshot as snap
 from lineledger.plans import staging
 from lineledger.sources import Sources, TableStore, workspace_root
+from lineledger import streaming as ST
 from lineledger.sources.store import new_commit_id
 
 SCENARIO = RunWindow(start=dt.date(2024, 9, 1), run_date=dt.date(2024, 12, 18))
@@ -461,3 +462,76 @@ def approx_sightings_quantiles(spark: SparkSession, source_dir: str) -> DataFram
 def approx_top_router_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Router models with at least 5% of sightings since the start."""
     return A.top_router_model_shares(_sightings(spark, source_dir), SCENARIO.start)
+
+
+
+# -- streaming ---------------------------------------------------------------
+
+
+def _stream_folder(spark: SparkSession) -> str:
+    return f"{workspace_root(spark)}/lineledger-{new_commit_id()}"
+
+
+def stream_routers_gmm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMM monthly router sightings maintained from router telemetry read as a stream."""
+    root = _stream_folder(spark)
+    schema = ST.routers_stream(
+        spark, GMM, f"{source_dir}/router_gmm.parquet", f"{root}/routers", f"{root}/_checkpoint", SCENARIO
+    )
+    return spark.read.schema(schema).parquet(f"{root}/routers")
+
+
+def stream_decoders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct decoders of both families maintained from TV telemetry streams."""
+    root = _stream_folder(spark)
+    schema = ST.decoders_stream(
+        spark,
+        [(GMM, f"{source_dir}/tv_gmm.parquet"), (KRTV, f"{source_dir}/tv_krtv.parquet")],
+        f"{root}/decoders",
+        f"{root}/_checkpoint",
+        SCENARIO,
+    )
+    return spark.read.schema(schema).parquet(f"{root}/decoders")
+
+
+def stream_router_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days seen and active per GMM router code and month, from a stream."""
+    store = fresh_store(spark)
+    ST.router_activity_stream(
+        spark, f"{source_dir}/router_gmm.parquet", store, "router_activity", f"{store.root}/_checkpoint", SCENARIO.start
+    )
+    return store.read("router_activity")
+
+
+def stream_base_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest qualifying GMM base row per line and month, kept up to date from a stream."""
+    store = fresh_store(spark)
+    ST.base_latest_stream(
+        spark, GMM, f"{source_dir}/customer_base.parquet", store, "gmm_latest", f"{store.root}/_checkpoint", SCENARIO
+    )
+    return store.read("gmm_latest")
+
+
+def stream_history_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMM history merged continuously from streamed base rows and static lookups."""
+    store = fresh_store(spark)
+    ST.history_upsert_stream(
+        spark,
+        GMM,
+        f"{source_dir}/customer_base.parquet",
+        _sources(spark, source_dir),
+        store,
+        "gmm_history",
+        f"{store.root}/_checkpoint",
+        SCENARIO,
+    )
+    return store.read("gmm_history")
+
+
+def stream_late_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Base rows routed to quarantine because they arrived after their month closed."""
+    store = fresh_store(spark)
+    ST.late_quarantine_stream(
+        spark, f"{source_dir}/customer_base.parquet", store, "quarantine", "live", f"{store.root}/_checkpoint"
+    )
+    return store.read("quarantine")

@@ -6,7 +6,8 @@ Each table is a folder.  Data is only ever appended, under a fresh commit id:
     <root>/<table>/MES=<month>/commit=<id>/part-*.parquet month-partitioned tables
 
 A small JSON log, ``<root>/<table>/_log/<version>.json``, names the schema and
-the commit that holds each partition.  Readers take the newest log entry and
+the commits that hold each partition (one after a rewrite, several after
+appends), plus optional markers such as the last streaming batch applied.  Readers take the newest log entry and
 read exactly the folders it names, so
 
 * a job that stops mid-write leaves the previous version fully readable (its
@@ -149,7 +150,7 @@ class TableStore:
 
     def _commit(self, name: str, entry: dict, expected_version: int | None) -> None:
         version = 0 if expected_version is None else expected_version + 1
-        entry = {**entry, "version": version}
+        entry = {**{k: v for k, v in entry.items() if k != "version"}, "version": version}
         path = f"{self._log_path(name)}/{version:020d}.json"
         if not self._fs.create_text(path, json.dumps(entry, sort_keys=True)):
             raise StoreError(f"table {name!r} was changed by another writer (version {version})")
@@ -187,7 +188,7 @@ class TableStore:
             raise ValueError(f"partition column {partition_by!r} is not in the schema")
         self._commit(
             name,
-            {"state": "live", "schema": schema.json(), "partition_by": partition_by, "data": {}},
+            {"state": "live", "schema": schema.json(), "partition_by": partition_by, "data": {}, "markers": {}},
             None if entry is None else entry["version"],
         )
         return True
@@ -199,7 +200,7 @@ class TableStore:
             return False
         self._commit(
             name,
-            {"state": "dropped", "schema": entry["schema"], "partition_by": None, "data": {}},
+            {"state": "dropped", "schema": entry["schema"], "partition_by": None, "data": {}, "markers": {}},
             entry["version"],
         )
         return True
@@ -211,18 +212,16 @@ class TableStore:
         schema = StructType.fromJson(json.loads(entry["schema"]))
         part = entry["partition_by"]
         data = entry["data"]
+        base = self.table_path(name)
         if part is None:
-            commit = data.get(_UNPARTITIONED)
-            if commit is None:
+            commits = data.get(_UNPARTITIONED, [])
+            if not commits:
                 return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(
-                f"{self.table_path(name)}/{_COMMIT}={commit}"
-            )
+            return self.spark.read.schema(schema).parquet(*[f"{base}/{_COMMIT}={c}" for c in commits])
         wanted = sorted(data) if partitions is None else sorted(set(partitions) & set(data))
         if not wanted:
             return self.spark.createDataFrame([], schema)
-        base = self.table_path(name)
-        paths = [f"{base}/{part}={p}/{_COMMIT}={data[p]}" for p in wanted]
+        paths = [f"{base}/{part}={p}/{_COMMIT}={c}" for p in wanted for c in data[p]]
         file_schema = StructType(
             [f for f in schema.fields if f.name != part]
             + [schema[part]]
@@ -237,7 +236,9 @@ class TableStore:
     def unreferenced(self, name: str) -> list[str]:
         """Commit folders that no longer belong to the current version."""
         entry = self._latest(name)
-        live = set() if entry is None or entry["state"] != "live" else set(entry["data"].items())
+        live = set()
+        if entry is not None and entry["state"] == "live":
+            live = {(p, c) for p, cs in entry["data"].items() for c in cs}
         base = self.table_path(name)
         out = []
         part = None if entry is None else entry.get("partition_by")
@@ -256,28 +257,64 @@ class TableStore:
         return out
 
     # -- writes --------------------------------------------------------------
-    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+    def markers(self, name: str) -> dict:
+        """Markers stored with the current version (e.g. streaming batch ids)."""
+        entry = self._latest(name)
+        return {} if entry is None else dict(entry.get("markers", {}))
+
+    def replace(
+        self, name: str, df: DataFrame, partition_by: str | None = None, markers: dict | None = None
+    ) -> None:
         """Replace schema and rows of a table with ``df`` (CREATE OR REPLACE)."""
         entry = self._latest(name)
         commit = new_commit_id()
         base = self.table_path(name)
         if partition_by is None:
             df.write.mode("append").parquet(f"{base}/{_COMMIT}={commit}")
-            data = {_UNPARTITIONED: commit}
+            data = {_UNPARTITIONED: [commit]}
         else:
-            data = {p: commit for p in self._write_partitioned(df, base, partition_by, commit)}
+            data = {p: [commit] for p in self._write_partitioned(df, base, partition_by, commit)}
         self._commit(
             name,
-            {"state": "live", "schema": df.schema.json(), "partition_by": partition_by, "data": data},
+            {
+                "state": "live",
+                "schema": df.schema.json(),
+                "partition_by": partition_by,
+                "data": data,
+                "markers": {**self.markers(name), **(markers or {})},
+            },
             None if entry is None else entry["version"],
         )
 
+    def append(self, name: str, df: DataFrame, markers: dict | None = None) -> None:
+        """Add the rows of ``df`` to an existing table in one commit."""
+        entry = self._live(name)
+        self.check_columns(name, df)
+        schema = StructType.fromJson(json.loads(entry["schema"]))
+        df = df.select(*schema.fieldNames())
+        commit = new_commit_id()
+        base = self.table_path(name)
+        part = entry["partition_by"]
+        data = {k: list(v) for k, v in entry["data"].items()}
+        if part is None:
+            df.write.mode("append").parquet(f"{base}/{_COMMIT}={commit}")
+            data.setdefault(_UNPARTITIONED, []).append(commit)
+        else:
+            for p in self._write_partitioned(df, base, part, commit):
+                data.setdefault(p, []).append(commit)
+        self._commit(
+            name,
+            {**entry, "data": data, "markers": {**entry.get("markers", {}), **(markers or {})}},
+            entry["version"],
+        )
+
     def rewrite_partitions(
         self,
         name: str,
         df: DataFrame,
         partitions: Sequence[str],
         before_commit: Callable[[], None] | None = None,
+        markers: dict | None = None,
     ) -> None:
         """Replace exactly ``partitions`` with the rows of ``df``.
 
@@ -302,12 +339,12 @@ class TableStore:
             if stray:
                 # Nothing is committed, so the stray files stay invisible.
                 raise StoreError(f"rows outside partitions {wanted}: {stray}")
-            data.update({p: commit for p in written})
+            data.update({p: [commit] for p in written})
         if before_commit is not None:
             before_commit()
         self._commit(
             name,
-            {"state": "live", "schema": entry["schema"], "partition_by": part, "data": data},
+            {**entry, "data": data, "markers": {**entry.get("markers", {}), **(markers or {})}},
             entry["version"],
         )
 
@@ -316,11 +353,7 @@ class TableStore:
         entry = self._live(name)
         gone = sorted(set(partitions) & set(entry["data"]))
         data = {k: v for k, v in entry["data"].items() if k not in gone}
-        self._commit(
-            name,
-            {"state": "live", "schema": entry["schema"], "partition_by": entry["partition_by"], "data": data},
-            entry["version"],
-        )
+        self._commit(name, {**entry, "data": data}, entry["version"])
         return gone
 
     def check_columns(self, name: str, df: DataFrame) -> None:
