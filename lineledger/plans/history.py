@@ -27,7 +27,7 @@ from lineledger.config import (
     next_month,
 )
 from lineledger.operators import load_audit, stack_by_name, upsert
-from lineledger.plans.snapshot import monthly_snapshot
+from lineledger.plans.snapshot import enrich, latest_per_month, monthly_snapshot, snapshot_lookups
 from lineledger.plans.staging import decoders, routers, service_routers
 from lineledger.sources import Sources, TableStore
 
@@ -80,20 +80,29 @@ def merge_slice(
     slice_df: DataFrame,
     months: Sequence[dt.date],
     on_written: Callable[[], None] | None = None,
+    unique_source: bool = False,
 ) -> None:
     """MERGE ``slice_df`` into the history, rewriting only ``months``.
 
     Matched ``(PK, MES)`` rows take the 17 updatable columns from the slice,
     NULLs included; unmatched slice rows are inserted whole; history rows the
     slice does not mention stay.  The slice must have the history's columns,
-    otherwise the merge fails and the history is left as it was.
+    otherwise the merge fails and the history is left as it was.  Set
+    ``unique_source`` when the slice is known to hold one row per non-NULL key
+    (a snapshot is, by construction) to skip the duplicate-match check.
     """
     store.check_columns(name, slice_df)
     keys = [m.isoformat() for m in months]
     month_values = [F.lit(m) for m in months]
     source = slice_df.where(F.col("MES").isin(*month_values)) if months else slice_df.limit(0)
     target = store.read(name, partitions=keys)
-    merged = upsert(target, source.select(*target.columns), list(HISTORY_KEY), list(UPDATABLE_COLUMNS))
+    merged = upsert(
+        target,
+        source.select(*target.columns),
+        list(HISTORY_KEY),
+        list(UPDATABLE_COLUMNS),
+        check=not unique_source,
+    )
     store.rewrite_partitions(name, merged, keys, before_commit=on_written)
 
 
@@ -176,7 +185,7 @@ class FamilyRun:
         def written() -> None:
             self._step("history_write", stop_after)
 
-        merge_slice(self.store, n["history"], slice_df, months, on_written=written)
+        merge_slice(self.store, n["history"], slice_df, months, on_written=written, unique_source=True)
         self._step("history_commit", stop_after)
 
     def run(self, mode: str = "current", stop_after: str | None = None) -> DataFrame:
@@ -258,3 +267,61 @@ def repeated_keys(history: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("ROWS"))
         .where(F.col("ROWS") > 1)
     )
+
+
+def replay_daily(
+    family: Family,
+    sources: Sources,
+    store: TableStore,
+    start: dt.date,
+    first_run: dt.date,
+    last_run: dt.date,
+) -> DataFrame:
+    """Rebuild a history as daily refreshes from ``first_run`` to ``last_run`` leave it.
+
+    One merge per run date, in date order, each merging that run's snapshot
+    rows for the run's month.  Routers and services have no upper date bound,
+    so their lookup is the same for every run and is staged once; decoders are
+    bounded by the run date and are reduced per run from a stored table of
+    first sightings; each run reads only its month of the customer base.
+    """
+    n = table_names(family)
+    full = RunWindow(start, last_run)
+    srb, _ = snapshot_lookups(family, sources, full)
+    store.replace(n["service_routers"] + "_best", srb)
+    best_sr = store.read(n["service_routers"] + "_best")
+    first_seen = decoders_first_seen(family, sources, full)
+    store.replace(n["decoders"] + "_first_seen", first_seen)
+    seen = store.read(n["decoders"] + "_first_seen")
+    base = sources.table("customer_base")
+    ensure_history(store, n["history"], base.schema)
+    day = first_run
+    while day <= last_run:
+        window = RunWindow(start, day)
+        dec = seen.where(F.col("first_day") <= F.lit(day)).groupBy("customer_id", "brand_ds").agg(
+            F.min("DECO_MODEL").alias("DECO_MODEL")
+        )
+        decb = dec.select(
+            F.col("customer_id").alias("__dec_customer_id"),
+            F.col("brand_ds").alias("__dec_brand_ds"),
+            "DECO_MODEL",
+        )
+        latest = latest_per_month(family, base, window, base_since=window.current_month)
+        rows = enrich(family, latest, (best_sr, decb), list(base.columns))
+        merge_slice(store, n["history"], rows, [window.current_month], unique_source=True)
+        day += dt.timedelta(days=1)
+    return store.read(n["history"])
+
+
+def decoders_first_seen(family: Family, sources: Sources, window: RunWindow) -> DataFrame:
+    """First day in the window each (customer, brand, decoder model) was seen."""
+    raw = sources.table(family.tv_table)
+    model = F.col("device_data.modelName") if family.name == "GMM" else F.col("deco_model")
+    kept = raw.where(
+        F.col("data_day_dt").between(F.lit(window.start), F.lit(window.run_date))
+        & F.col("customer_id").isNotNull()
+        & model.isNotNull()
+    )
+    return kept.groupBy("customer_id", "brand_ds", model.alias("DECO_MODEL")).agg(
+        F.min("data_day_dt").alias("first_day")
+    )

@@ -81,3 +81,35 @@ WHERE A.PK IS NULL OR B.PK IS NULL OR {" OR ".join(f"A.{c} IS DISTINCT FROM B.{c
 HISTORY_KEY_CHECK_SQL = f"""
 SELECT PK, MES, count(*) AS ROWS FROM ({DAILY_REFRESH_ALL_SQL}) GROUP BY PK, MES HAVING count(*) > 1
 """
+
+
+def _replay_sql() -> str:
+    import datetime as dt
+
+    runs = []
+    day = dt.date(2024, 11, 1)
+    while day <= dt.date(2024, 12, 18):
+        month = day.replace(day=1).isoformat()
+        runs.append(
+            f"SELECT DATE '{day.isoformat()}' AS RUN_DATE, * FROM ({_at(SNAPSHOT_GMM_SQL, day.isoformat())}) "
+            f"WHERE MES = DATE '{month}'"
+        )
+        day += dt.timedelta(days=1)
+    every = " UNION ALL ".join(f"({r})" for r in runs)
+    keep = ", ".join(f"L.{c}" if c in UPDATABLE_COLUMNS else f"F.{c}" for c in ALL_COLUMNS)
+    return f"""
+WITH E AS ({every}),
+F AS (SELECT * FROM E WHERE PK IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY PK, MES ORDER BY RUN_DATE) = 1),
+L AS (SELECT * FROM E WHERE PK IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY PK, MES ORDER BY RUN_DATE DESC) = 1)
+SELECT {keep} FROM F JOIN L ON F.PK = L.PK AND F.MES = L.MES
+UNION ALL
+SELECT {", ".join(ALL_COLUMNS)} FROM E WHERE PK IS NULL
+"""
+
+
+# Each PK's base columns come from the run where it first appears in its
+# month, its updatable columns from the month's last run; NULL-PK rows pile up
+# one per run.  This closed form checks the sequence of merges.
+DAILY_REPLAY_HISTORY_SQL = _replay_sql()

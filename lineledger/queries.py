@@ -236,6 +236,14 @@ def restart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return run.run("current")
 
 
+def daily_replay_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The GMM history as daily refreshes from 2024-11-01 to 2024-12-18 leave it."""
+    store = fresh_store(spark)
+    return H.replay_daily(
+        GMM, _sources(spark, source_dir), store, SCENARIO.start, dt.date(2024, 11, 1), SCENARIO.run_date
+    )
+
+
 def history_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """(PK, MES) pairs where the refreshed history differs from a fresh backfill."""
     refreshed = daily_refresh_gmm(spark, source_dir)

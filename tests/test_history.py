@@ -29,3 +29,10 @@ def test_history_matches_reference_sql(spark, scale, name, sql):
     src = data_dir(scale)
     expected = duck(src).sql(sql).df()
     assert_same(getattr(Q, name)(spark, src), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_replay_matches_closed_form(spark, scale):
+    src = data_dir(scale)
+    expected = duck(src).sql(S.DAILY_REPLAY_HISTORY_SQL).df()
+    assert_same(Q.daily_replay_history(spark, src), expected)
