@@ -21,6 +21,7 @@ from lineledger.config import GMM, KRTV, RunWindow
 from lineledger.operators import load_audit as audit_rows
 from lineledger.operators import stack_by_name
 from lineledger.plans import approx as A
+from lineledger.plans import device_loss as DL
 from lineledger.plans import groups as G
 from lineledger.plans import history as H
 from lineledger.plans import quality
@@ -543,3 +544,30 @@ def stream_late_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, f"{source_dir}/customer_base.parquet", store, "quarantine", "live", f"{store.root}/_checkpoint"
     )
     return store.read("quarantine")
+
+
+
+def device_loss_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that a line loses its router or decoder next month.
+
+    Trained on the Sep-Oct and Oct-Nov transitions, evaluated on Nov-Dec
+    (held out), and applied to December lines.
+    """
+    src = _sources(spark, source_dir)
+    base = src.table("customer_base")
+    snaps = R.labelled([(f.name, snap.monthly_snapshot(f, src, SCENARIO)) for f in (GMM, KRTV)])
+    qualifying = R.labelled([(f.name, snap.qualifying_base(f, base, SCENARIO)) for f in (GMM, KRTV)])
+    tv = R.labelled(
+        [
+            ("GMM", src.table("tv_gmm").select("customer_id", "brand_ds", "data_day_dt")),
+            ("KRTV", src.table("tv_krtv").select("customer_id", "brand_ds", "data_day_dt")),
+        ]
+    ).where(F.col("data_day_dt") <= F.lit(SCENARIO.run_date))
+    routers = R.labelled(
+        [
+            ("GMM", src.table("router_gmm").select("provcode_id", "data_day_dt")),
+            ("KRTV", src.table("router_krtv").select("provcode_id", "data_day_dt")),
+        ]
+    ).where(F.col("data_day_dt") <= F.lit(SCENARIO.run_date))
+    examples = DL.line_months(snaps, qualifying, tv, routers).checkpoint()
+    return DL.device_loss_model(examples, dt.date(2024, 11, 1), SCENARIO.current_month)
