@@ -387,3 +387,30 @@ def telemetry_repeats(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
             ).select(F.lit(name).alias("SOURCE"), "ROWS", "DISTINCT_ROWS")
         )
     return stack_by_name(frames)
+
+
+def router_model_swaps(snapshots: DataFrame) -> DataFrame:
+    """Lines whose attached router model changed from one month to the next.
+
+    Both months need a non-NULL model; the row names the month of the new model.
+    """
+    lines = snapshots.where(F.col("PK").isNotNull() & F.col("ROUTER_MODEL_ID").isNotNull()).select(
+        "FAMILY", "PK", "MES", "ROUTER_MODEL_ID"
+    )
+    before = lines.select(
+        "FAMILY", "PK", F.add_months("MES", 1).alias("MES"), F.col("ROUTER_MODEL_ID").alias("PREVIOUS_MODEL")
+    )
+    return (
+        lines.join(before, ["FAMILY", "PK", "MES"], "inner")
+        .where(F.col("PREVIOUS_MODEL") != F.col("ROUTER_MODEL_ID"))
+        .select("FAMILY", "PK", "MES", "PREVIOUS_MODEL", "ROUTER_MODEL_ID")
+    )
+
+
+def history_partition_sizes(histories: DataFrame) -> DataFrame:
+    """Rows, distinct line keys and NULL-key rows per FAMILY and stored month."""
+    return histories.groupBy("FAMILY", "MES").agg(
+        F.count(F.lit(1)).alias("ROWS"),
+        F.countDistinct("PK").alias("LINES"),
+        F.count(F.when(F.col("PK").isNull(), 1)).alias("NULL_PK_ROWS"),
+    )

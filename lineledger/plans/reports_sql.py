@@ -283,3 +283,19 @@ UNION ALL
 SELECT 'KRTV', (SELECT count(*) FROM ({SNAPSHOT_KRTV_SQL}) WHERE MES = DATE '2024-12-01'),
        DATE '2024-09-01', DATE '2024-12-18'
 """
+
+ROUTER_MODEL_SWAPS_SQL = f"""
+WITH {_BOTH_SNAPSHOTS},
+L AS (SELECT FAMILY, PK, MES, ROUTER_MODEL_ID FROM S WHERE PK IS NOT NULL AND ROUTER_MODEL_ID IS NOT NULL)
+SELECT cur.FAMILY, cur.PK, cur.MES, prev.ROUTER_MODEL_ID AS PREVIOUS_MODEL, cur.ROUTER_MODEL_ID
+FROM L cur JOIN L prev ON prev.FAMILY = cur.FAMILY AND prev.PK = cur.PK
+  AND prev.MES = CAST(cur.MES - INTERVAL 1 MONTH AS DATE)
+WHERE prev.ROUTER_MODEL_ID <> cur.ROUTER_MODEL_ID
+"""
+
+HISTORY_PARTITION_SIZES_SQL = f"""
+WITH {_BOTH_SNAPSHOTS}
+SELECT FAMILY, MES, count(*) AS ROWS, count(DISTINCT PK) AS LINES,
+       count(*) FILTER (WHERE PK IS NULL) AS NULL_PK_ROWS
+FROM S GROUP BY FAMILY, MES
+"""

@@ -366,6 +366,20 @@ def router_activity_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.router_activity_monthly(_sources(spark, source_dir).table("router_gmm"), SCENARIO.start)
 
 
+def router_model_swaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose router model changed between consecutive months."""
+    return R.router_model_swaps(_snapshots(spark, source_dir))
+
+
+def history_partition_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, lines and NULL-key rows per family and month of the backfilled histories."""
+    store = fresh_store(spark)
+    for fam in (GMM, KRTV):
+        _backfill(spark, source_dir, fam, None, store)
+    stored = R.labelled([(f.name, store.read(H.table_names(f)["history"])) for f in (GMM, KRTV)])
+    return R.history_partition_sizes(stored)
+
+
 def _sightings(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return R.router_sightings(src.table("router_gmm"), src.table("router_krtv"))

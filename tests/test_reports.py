@@ -36,6 +36,8 @@ CASES = [
     ("family_snapshots_combined", S.FAMILY_SNAPSHOTS_COMBINED_SQL),
     ("current_month_slice", S.CURRENT_MONTH_SLICE_SQL),
     ("load_audit", S.LOAD_AUDIT_SQL),
+    ("router_model_swaps", S.ROUTER_MODEL_SWAPS_SQL),
+    ("history_partition_sizes", S.HISTORY_PARTITION_SIZES_SQL),
 ]
 
 
