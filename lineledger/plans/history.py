@@ -93,16 +93,23 @@ def merge_slice(
     """
     store.check_columns(name, slice_df)
     keys = [m.isoformat() for m in months]
-    month_values = [F.lit(m) for m in months]
-    source = slice_df.where(F.col("MES").isin(*month_values)) if months else slice_df.limit(0)
-    target = store.read(name, partitions=keys)
-    merged = upsert(
-        target,
-        source.select(*target.columns),
-        list(HISTORY_KEY),
-        list(UPDATABLE_COLUMNS),
-        check=not unique_source,
-    )
+    columns = store.schema(name).fieldNames()
+    source = slice_df.where(F.col("MES").isin(*[F.lit(m) for m in months])) if months else slice_df.where(F.lit(False))
+    source = source.select(*columns)
+    # Months the history does not hold yet take the slice's rows as they are:
+    # a merge into nothing is an insert, so only months already stored are joined.
+    stored = sorted(set(store.partitions(name)) & set(keys))
+    if stored:
+        in_stored = F.col("MES").isin(*[F.lit(dt.date.fromisoformat(k)) for k in stored])
+        merged = upsert(
+            store.read(name, partitions=stored),
+            source.where(in_stored),
+            list(HISTORY_KEY),
+            list(UPDATABLE_COLUMNS),
+            check=not unique_source,
+        ).unionByName(source.where(~in_stored))
+    else:
+        merged = source
     store.rewrite_partitions(name, merged, keys, before_commit=on_written)
 
 

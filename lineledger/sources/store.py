@@ -35,6 +35,14 @@ from pyspark.sql.types import StructType
 _COMMIT = "commit"
 _UNPARTITIONED = ""
 
+# Visibility comes from the log, not from the output committer, so the
+# committer can move task files straight into place (algorithm 2) and skip
+# the _SUCCESS marker: files of a failed job belong to no logged commit.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 class StoreError(RuntimeError):
     """A table is missing, was dropped, or a commit lost a race."""
@@ -270,7 +278,7 @@ class TableStore:
         commit = new_commit_id()
         base = self.table_path(name)
         if partition_by is None:
-            df.write.mode("append").parquet(f"{base}/{_COMMIT}={commit}")
+            df.write.options(**_WRITE_OPTIONS).mode("append").parquet(f"{base}/{_COMMIT}={commit}")
             data = {_UNPARTITIONED: [commit]}
         else:
             data = {p: [commit] for p in self._write_partitioned(df, base, partition_by, commit)}
@@ -297,7 +305,7 @@ class TableStore:
         part = entry["partition_by"]
         data = {k: list(v) for k, v in entry["data"].items()}
         if part is None:
-            df.write.mode("append").parquet(f"{base}/{_COMMIT}={commit}")
+            df.write.options(**_WRITE_OPTIONS).mode("append").parquet(f"{base}/{_COMMIT}={commit}")
             data.setdefault(_UNPARTITIONED, []).append(commit)
         else:
             for p in self._write_partitioned(df, base, part, commit):
@@ -375,7 +383,8 @@ class TableStore:
         """
         (
             df.withColumn(_COMMIT, F.lit(commit))
-            .write.mode("append")
+            .write.options(**_WRITE_OPTIONS)
+            .mode("append")
             .partitionBy(part, _COMMIT)
             .parquet(base)
         )
