@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -210,7 +211,7 @@ class FamilyRun:
         """
         n = self.names
         self.stage()
-        months = [m for m in months_between(lo, hi)]
+        months = months_between(lo, hi)
         existing = {dt.date.fromisoformat(p) for p in self.store.partitions(n["history"])}
         keys = [m.isoformat() for m in sorted(set(months) | {m for m in existing if lo <= m <= hi})]
         fresh = self.store.read(n["snapshot"], partitions=keys)
@@ -231,19 +232,44 @@ class FamilyRun:
         return load_audit(slice_df, self.family.name, self.window.start, self.window.run_date)
 
 
+def run_families(
+    families: Sequence[Family],
+    sources: Sources,
+    store: TableStore,
+    window: RunWindow,
+    mode: str = "current",
+    parallel: bool = True,
+) -> list[str]:
+    """Run every family's refresh with one shared window; returns the history names.
+
+    Families share no table, so their runs are submitted from separate driver
+    threads and Spark schedules their jobs side by side; a failure in one is
+    raised after the others finish.
+    """
+    runs = [FamilyRun(fam, sources, store, window) for fam in families]
+    if parallel and len(runs) > 1:
+        with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+            futures = [pool.submit(r.run, mode) for r in runs]
+            errors = [f.exception() for f in futures]
+        for e in errors:
+            if e is not None:
+                raise e
+    else:
+        for r in runs:
+            r.run(mode)
+    return [table_names(fam)["history"] for fam in families]
+
+
 def refresh_all(
     families: Sequence[Family],
     sources: Sources,
     store: TableStore,
     window: RunWindow,
     mode: str = "current",
+    parallel: bool = True,
 ) -> DataFrame:
     """The scheduled run: refresh every family with one window, then publish."""
-    names = []
-    for fam in families:
-        FamilyRun(fam, sources, store, window).run(mode)
-        names.append(table_names(fam)["history"])
-    return unify(store, names)
+    return unify(store, run_families(families, sources, store, window, mode, parallel))
 
 
 def compare_histories(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -189,17 +189,15 @@ def daily_refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both family refreshes with one run date, then the unified table."""
     store = fresh_store(spark)
     src = _sources(spark, source_dir)
-    for fam in (GMM, KRTV):
-        _backfill(spark, source_dir, fam, BACKFILL_DATE, store)
+    H.run_families((GMM, KRTV), src, store, SCENARIO.with_run_date(BACKFILL_DATE), mode="backfill")
     return H.refresh_all((GMM, KRTV), src, store, SCENARIO)
 
 
 def unified_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both backfilled histories published as one stacked table."""
     store = fresh_store(spark)
-    for fam in (GMM, KRTV):
-        _backfill(spark, source_dir, fam, None, store)
-    return H.unify(store, [H.table_names(f)["history"] for f in (GMM, KRTV)])
+    names = H.run_families((GMM, KRTV), _sources(spark, source_dir), store, SCENARIO, mode="backfill")
+    return H.unify(store, names)
 
 
 def history_reload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,8 +372,7 @@ def router_model_swaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def history_partition_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, lines and NULL-key rows per family and month of the backfilled histories."""
     store = fresh_store(spark)
-    for fam in (GMM, KRTV):
-        _backfill(spark, source_dir, fam, None, store)
+    H.run_families((GMM, KRTV), _sources(spark, source_dir), store, SCENARIO, mode="backfill")
     stored = R.labelled([(f.name, store.read(H.table_names(f)["history"])) for f in (GMM, KRTV)])
     return R.history_partition_sizes(stored)
 
