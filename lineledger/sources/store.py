@@ -364,6 +364,24 @@ class TableStore:
         self._commit(name, {**entry, "data": data}, entry["version"])
         return gone
 
+    def compact(self, name: str) -> list[str]:
+        """Rewrite every partition held in several commits as one commit.
+
+        Appending tables (e.g. a streaming quarantine) gain one commit per
+        batch; compacting keeps reads to one folder per partition.  Returns the
+        partitions rewritten; their old folders become unreferenced.
+        """
+        entry = self._live(name)
+        part = entry["partition_by"]
+        spread = sorted(p for p, cs in entry["data"].items() if len(cs) > 1)
+        if not spread:
+            return []
+        if part is None:
+            self.replace(name, self.read(name), markers=entry.get("markers", {}))
+        else:
+            self.rewrite_partitions(name, self.read(name, partitions=spread), spread)
+        return spread
+
     def check_columns(self, name: str, df: DataFrame) -> None:
         """Fail unless ``df`` has exactly the table's columns and types."""
         schema = self.schema(name)
