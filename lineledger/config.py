@@ -77,8 +77,8 @@ class Family:
     router_alias_columns: bool
 
 
-# Brand lists as written in the job they replace; PEPEPEHONE is kept verbatim
-# (the data also carries PEPEPHONE, which no family accepts).
+# Brand lists of the two families, compared exactly; PEPEPEHONE is spelled as
+# the family list has it (the data also carries PEPEPHONE, which no family accepts).
 GMM_BRANDS = ("YOIGO", "MASMOVIL", "GUUK", "PEPEPEHONE", "OPERADORES", "LLAMAYA")
 KRTV_BRANDS = ("VIRGIN", "R", "EUSKALTEL", "RACC", "TELECABLE")
 

@@ -2,7 +2,7 @@
 
 The six sources are plain Parquet datasets.  ``Sources`` resolves a table name
 to a DataFrame; the customer base may be split into shards (one per month in
-the original warehouse) that are read as one table.
+the warehouse) that are read as one table.
 """
 
 from __future__ import annotations

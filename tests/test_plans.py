@@ -1,7 +1,6 @@
 """Physical plans: pushed filters, pruned columns and partitions, no Python or cartesian steps."""
 
 import datetime as dt
-import tempfile
 
 import pytest
 
