@@ -1,12 +1,12 @@
 """Connected groups of services linked by shared phones or provisioning codes.
 
 Services and their link keys form a bipartite graph.  Labels start as each
-service's own id and shrink by alternating two aggregations until nothing
-changes: every key takes the smallest label of its services, then every
-service takes the smallest label of its keys.  After convergence every
+service's own id and shrink until nothing changes: every key takes the
+smallest label of its services, every service takes the smallest label of its
+keys, and then jumps to its label's own label.  After convergence every
 service of a connected group carries the group's smallest id.
 
-Each round is two shuffled aggregations and two joins; the label table is
+Each round is two shuffled aggregations and three joins; the label table is
 checkpointed every round so that lineage stays short and a lost executor
 recomputes one round, not the whole history of rounds.
 """
@@ -52,13 +52,24 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int | None
         rounds += 1
         key_min = edges.join(labels, "node").groupBy(*key).agg(F.min("label").alias("key_label"))
         offered = edges.join(key_min, key).groupBy("node").agg(F.min("key_label").alias("offer"))
+        stepped = labels.join(offered, "node", "left").select(
+            "node",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+        )
+        # Pointer jumping: a label is itself a node of the same group, so a
+        # node may take its label's label.  Chains then shrink geometrically
+        # instead of by one hop per round.
+        hop = stepped.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
         updated = (
-            labels.join(offered, "node", "left")
+            stepped.join(hop, stepped["label"] == hop["via"], "left")
             .select(
                 "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("moved"),
+                F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))).alias("label"),
+                "old",
             )
+            .withColumn("moved", F.col("label") < F.col("old"))
+            .drop("old")
             .checkpoint()
         )
         changed = updated.where(F.col("moved")).limit(1).count()

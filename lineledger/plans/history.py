@@ -125,8 +125,28 @@ def drop_history(store: TableStore, name: str) -> bool:
     return store.drop(name)
 
 
-def unify(store: TableStore, names: Sequence[str], target: str = UNIFIED) -> DataFrame:
-    """Replace ``target`` with every row of the named histories, stacked by name."""
+def unify(
+    store: TableStore,
+    names: Sequence[str],
+    target: str = UNIFIED,
+    months: Sequence[dt.date] | None = None,
+) -> DataFrame:
+    """Publish every row of the named histories, stacked by name, as ``target``.
+
+    With ``months`` (the months a run changed) and a unified table of the same
+    columns already in place, only those months are rewritten: the result is
+    the same table, but a daily run copies one month instead of the whole
+    history.  Otherwise the table is replaced in full.
+    """
+    if months is not None and store.exists(target):
+        keys = sorted({m.isoformat() for m in months})
+        frames = [store.read(n, partitions=keys) for n in names]
+        stacked = stack_by_name(frames)
+        want = {f.name.lower(): f.dataType.simpleString() for f in store.schema(target).fields}
+        have = {f.name.lower(): f.dataType.simpleString() for f in stacked.schema.fields}
+        if want == have:
+            store.rewrite_partitions(target, stacked, keys)
+            return store.read(target)
     frames = [store.read(n) for n in names]
     store.replace(target, stack_by_name(frames), partition_by="MES")
     return store.read(target)
@@ -268,8 +288,14 @@ def refresh_all(
     mode: str = "current",
     parallel: bool = True,
 ) -> DataFrame:
-    """The scheduled run: refresh every family with one window, then publish."""
-    return unify(store, run_families(families, sources, store, window, mode, parallel))
+    """The scheduled run: refresh every family with one window, then publish.
+
+    Only the months this run merged are republished when the unified table
+    already exists with the same columns.
+    """
+    names = run_families(families, sources, store, window, mode, parallel)
+    merged = FamilyRun(families[0], sources, store, window).merge_months(mode)
+    return unify(store, names, months=merged)
 
 
 def compare_histories(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -43,8 +43,15 @@ class Sources:
         self.spark = spark
         self.location = location.rstrip("/") if location else None
         self.overrides = dict(overrides or {})
+        self._read: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """The table as a lazy DataFrame; files are listed and footers read once per instance."""
+        if name not in self._read:
+            self._read[name] = self._load(name)
+        return self._read[name]
+
+    def _load(self, name: str) -> DataFrame:
         given = self.overrides.get(name)
         if isinstance(given, DataFrame):
             return given

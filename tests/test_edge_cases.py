@@ -235,3 +235,15 @@ def test_restart_after_any_step_ends_like_one_run(spark):
         assert non_null == expected
         merges_done = 1 if step == "history_commit" else 0
         assert final.where(F.col("PK").isNull()).count() == 1 + merges_done
+
+
+def test_republishing_changed_months_equals_a_full_union(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="edge-"))
+    first = B.sources(spark, [B.base(20241005), B.base(20241205, brand="VIRGIN")])
+    H.refresh_all((GMM, KRTV), first, store, W, mode="backfill")
+    second = B.sources(spark, [B.base(20241005, tariff="x"), B.base(20241206, brand="VIRGIN", customer="7"),
+                               B.base(20241207, customer="8", phone="601")])
+    unified = H.refresh_all((GMM, KRTV), second, store, W)
+    full = store.read("gmm_history").unionByName(store.read("krtv_history"))
+    assert rows(unified, "PK", "MES", "tariff_ds") == rows(full, "PK", "MES", "tariff_ds")
+    assert unified.count() == 4
