@@ -188,8 +188,10 @@ def services_without_router(service_router_tables: DataFrame) -> DataFrame:
 
 def orphan_routers(routers_table: DataFrame, services: DataFrame) -> DataFrame:
     """Router codes that match no service code, ignoring case, with months seen."""
-    codes = services.select(upper_key("fix_access.provisioning_code").alias("code")).where(
-        F.col("code").isNotNull()
+    codes = (
+        services.select(upper_key("fix_access.provisioning_code").alias("code"))
+        .where(F.col("code").isNotNull())
+        .distinct()
     )
     r = routers_table.where(F.col("PROVCODE_ID").isNotNull()).withColumn("code", upper_key("PROVCODE_ID"))
     return (
@@ -211,7 +213,9 @@ def customers_multi_decoder(decoder_tables: DataFrame) -> DataFrame:
 def decoder_without_base(decoder_table: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Decoder owners with no qualifying line of the same customer and brand."""
     owners = decoder_table.select("customer_id", "brand_ds").distinct()
-    q = qualifying.select("customer_id", "brand_ds").alias("q")
+    # Reduced to distinct owners first: a customer holding a large share of
+    # base rows becomes one row before the anti-join shuffle.
+    q = qualifying.select("customer_id", "brand_ds").distinct().alias("q")
     o = owners.alias("o")
     cond = (F.col("o.customer_id") == F.col("q.customer_id")) & (F.col("o.brand_ds") == F.col("q.brand_ds"))
     return o.join(q, cond, "left_anti").select("customer_id", "brand_ds")
