@@ -27,8 +27,9 @@ from lineledger.config import (
     month_start,
     next_month,
 )
-from lineledger.operators import load_audit, stack_by_name, upsert
-from lineledger.plans.snapshot import enrich, latest_per_month, monthly_snapshot, snapshot_lookups
+from lineledger.functions import compact_day_range
+from lineledger.operators import first_per_key, load_audit, stack_by_name, upsert
+from lineledger.plans.snapshot import base_order, enrich, monthly_snapshot, qualifying_base, snapshot_lookups
 from lineledger.plans.staging import decoders, routers, service_routers
 from lineledger.sources import Sources, TableStore
 
@@ -353,7 +354,16 @@ def replay_daily(
     store.replace(n["decoders"] + "_first_seen", first_seen)
     seen = store.read(n["decoders"] + "_first_seen")
     base = sources.table("customer_base")
+    base_columns = list(base.columns)
     ensure_history(store, n["history"], base.schema)
+    # The qualifying base rows of the replayed months are read from the source
+    # once and stored by month; each run then reads only its own month.
+    staged = n["snapshot"] + "_replay_base"
+    store.replace(
+        staged,
+        qualifying_base(family, base, full, base_since=month_start(first_run)),
+        partition_by="MES",
+    )
     day = first_run
     while day <= last_run:
         window = RunWindow(start, day)
@@ -365,8 +375,13 @@ def replay_daily(
             F.col("brand_ds").alias("__dec_brand_ds"),
             "DECO_MODEL",
         )
-        latest = latest_per_month(family, base, window, base_since=window.current_month)
-        rows = enrich(family, latest, (best_sr, decb), list(base.columns))
+        month_rows = store.read(staged, partitions=[window.current_month.isoformat()]).where(
+            compact_day_range("fecha_datos", window.current_month, day)
+        )
+        latest = first_per_key(month_rows, ["PK", "MES"], base_order(base_columns, month_rows)).select(
+            *base_columns, "MES", "PK"
+        )
+        rows = enrich(family, latest, (best_sr, decb), base_columns)
         merge_slice(store, n["history"], rows, [window.current_month], unique_source=True)
         day += dt.timedelta(days=1)
     return store.read(n["history"])
