@@ -1,6 +1,7 @@
 """Keyed merge (MERGE INTO ... WHEN MATCHED UPDATE / WHEN NOT MATCHED INSERT).
 
-Parquet has no row-level update, so the merge is composed from joins:
+Parquet has no row-level update, so the merge is composed from one full outer
+join on the key:
 
 * matched target rows take the listed columns from their source row, chosen
   with an explicit match marker so that a NULL in the source overwrites a value
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MATCHED = "__matched"
+_IN_TARGET = "__in_target"
 
 
 class MergeConflict(ValueError):
@@ -76,28 +78,20 @@ def upsert(
     if check:
         check_single_match(target, source, keys)
 
-    src = source.select(*keys, *update_columns).withColumn(_MATCHED, F.lit(True))
-    t = target.alias("t")
-    s = src.alias("s")
+    # One full outer join on the key shuffles each side once: matched pairs
+    # give updated rows, target-only rows stay, source-only rows are inserts.
+    t = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
+    s = source.select(*columns).withColumn(_MATCHED, F.lit(True)).alias("s")
     cond = None
     for k in keys:
         term = _equal(F.col(f"t.{k}"), F.col(f"s.{k}"), null_safe)
         cond = term if cond is None else cond & term
-    updated = t.join(s, cond, "left").select(
-        *[
-            (
-                F.when(F.col(f"s.{_MATCHED}"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-                if c in update_columns
-                else F.col(f"t.{c}").alias(c)
-            )
-            for c in columns
-        ]
-    )
-    tk = target.select(*keys).alias("tk")
-    sa = source.alias("sa")
-    cond = None
-    for k in keys:
-        term = _equal(F.col(f"sa.{k}"), F.col(f"tk.{k}"), null_safe)
-        cond = term if cond is None else cond & term
-    inserted = sa.join(tk, cond, "left_anti").select(*columns)
-    return updated.unionByName(inserted)
+    in_target = F.col(f"t.{_IN_TARGET}").isNotNull()
+    in_source = F.col(f"s.{_MATCHED}").isNotNull()
+    out = []
+    for c in columns:
+        if c in update_columns:
+            out.append(F.when(in_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+        else:
+            out.append(F.when(in_target, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
+    return t.join(s, cond, "full_outer").select(*out)
