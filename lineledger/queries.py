@@ -494,23 +494,23 @@ def _stream_folder(spark: SparkSession) -> str:
 def stream_routers_gmm(spark: SparkSession, source_dir: str) -> DataFrame:
     """GMM monthly router sightings maintained from router telemetry read as a stream."""
     root = _stream_folder(spark)
-    schema = ST.routers_stream(
+    run = ST.routers_stream(
         spark, GMM, f"{source_dir}/router_gmm.parquet", f"{root}/routers", f"{root}/_checkpoint", SCENARIO
     )
-    return spark.read.schema(schema).parquet(f"{root}/routers")
+    return spark.read.schema(run.schema).parquet(f"{root}/routers")
 
 
 def stream_decoders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct decoders of both families maintained from TV telemetry streams."""
     root = _stream_folder(spark)
-    schema = ST.decoders_stream(
+    run = ST.decoders_stream(
         spark,
         [(GMM, f"{source_dir}/tv_gmm.parquet"), (KRTV, f"{source_dir}/tv_krtv.parquet")],
         f"{root}/decoders",
         f"{root}/_checkpoint",
         SCENARIO,
     )
-    return spark.read.schema(schema).parquet(f"{root}/decoders")
+    return spark.read.schema(run.schema).parquet(f"{root}/decoders")
 
 
 def stream_router_activity(spark: SparkSession, source_dir: str) -> DataFrame:

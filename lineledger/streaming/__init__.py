@@ -1,6 +1,7 @@
 """Structured Streaming versions of the jobs, for telemetry and base rows that arrive continuously."""
 
 from lineledger.streaming.jobs import (
+    StreamRun,
     base_latest_stream,
     decoders_stream,
     history_upsert_stream,
@@ -11,6 +12,7 @@ from lineledger.streaming.jobs import (
 )
 
 __all__ = [
+    "StreamRun",
     "base_latest_stream",
     "decoders_stream",
     "history_upsert_stream",

@@ -14,16 +14,18 @@ Two kinds of sink are used:
   data, so a batch replayed after a failure is recognised and skipped.
 
 Each function processes what is available and returns when it is consumed
-(``availableNow``); a scheduler or a long-running trigger can drive the same
-query continuously.
+(``availableNow``); with ``every`` (e.g. ``"1 minute"``) the same query keeps
+running on a processing-time trigger instead.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -64,9 +66,27 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(stream_path(spark, path))
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+@dataclass
+class StreamRun:
+    """A started streaming job: its output schema and its query.
+
+    Run to the end (the default), the query has finished when this is
+    returned; with ``every`` the query keeps running on that interval and the
+    caller stops it.
+    """
+
+    schema: StructType
+    query: StreamingQuery
+
+
+def _run(writer, checkpoint: str, schema: StructType, every: str | None) -> StreamRun:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    else:
+        query = writer.trigger(processingTime=every).start()
+    return StreamRun(schema, query)
 
 
 def _marker(stream: str) -> str:
@@ -86,9 +106,15 @@ def _months(df: DataFrame) -> list[str]:
 
 
 def routers_stream(
-    spark: SparkSession, family: Family, router_path: str, sink: str, checkpoint: str, window: RunWindow
-) -> StructType:
-    """Maintain the distinct monthly router sightings in a Parquet sink; returns its schema.
+    spark: SparkSession,
+    family: Family,
+    router_path: str,
+    sink: str,
+    checkpoint: str,
+    window: RunWindow,
+    every: str | None = None,
+) -> StreamRun:
+    """Maintain the distinct monthly router sightings in a Parquet sink.
 
     The batch definition is reused as is: on a stream its ``distinct`` becomes
     a stateful deduplication, so a tuple seen again in a later batch adds no row.
@@ -96,8 +122,9 @@ def routers_stream(
     stream = read_stream(spark, router_path)
     src = Sources(spark).with_table(family.router_table, stream)
     out = staging.routers(family, src, window)
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
-    return out.schema
+    return _run(
+        out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint, out.schema, every
+    )
 
 
 def decoders_stream(
@@ -106,7 +133,8 @@ def decoders_stream(
     sink: str,
     checkpoint: str,
     window: RunWindow,
-) -> StructType:
+    every: str | None = None,
+) -> StreamRun:
     """Maintain the distinct decoders of several families (FAMILY first) in one sink."""
     frames = []
     for fam, path in families:
@@ -116,16 +144,23 @@ def decoders_stream(
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
-    return out.schema
+    return _run(
+        out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint, out.schema, every
+    )
 
 
 # -- keyed jobs ----------------------------------------------------------------
 
 
 def router_activity_stream(
-    spark: SparkSession, router_path: str, store: TableStore, table: str, checkpoint: str, start: dt.date
-) -> None:
+    spark: SparkSession,
+    router_path: str,
+    store: TableStore,
+    table: str,
+    checkpoint: str,
+    start: dt.date,
+    every: str | None = None,
+) -> StreamRun:
     """Days seen and days active per router code and month, updated per batch.
 
     The streaming aggregation keeps, per code and month, the set of days seen
@@ -160,7 +195,7 @@ def router_activity_stream(
         finally:
             rows.unpersist()
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    return _run(agg.writeStream.outputMode("update").foreachBatch(apply), checkpoint, schema, every)
 
 
 def latest_schema(base_schema: StructType) -> StructType:
@@ -191,7 +226,8 @@ def base_latest_stream(
     table: str,
     checkpoint: str,
     window: RunWindow,
-) -> None:
+    every: str | None = None,
+) -> StreamRun:
     """Keep the newest qualifying base row per line and month as base rows stream in.
 
     Each batch rewrites only the months it touches; late rows for a closed
@@ -199,7 +235,8 @@ def base_latest_stream(
     """
     stream = read_stream(spark, base_path)
     base_columns = list(stream.columns)
-    store.create_if_absent(table, latest_schema(stream.schema), partition_by="MES")
+    schema = latest_schema(stream.schema)
+    store.create_if_absent(table, schema, partition_by="MES")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _applied(store, table, table, batch_id):
@@ -214,7 +251,7 @@ def base_latest_stream(
         finally:
             batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint, schema, every)
 
 
 def history_upsert_stream(
@@ -226,7 +263,8 @@ def history_upsert_stream(
     table: str,
     checkpoint: str,
     window: RunWindow,
-) -> None:
+    every: str | None = None,
+) -> StreamRun:
     """Merge arriving base rows, enriched, into a history keyed by (PK, MES).
 
     Services, routers and decoders are static: their reduced lookups are
@@ -239,7 +277,8 @@ def history_upsert_stream(
     store.replace(f"{table}__service_routers", srb)
     store.replace(f"{table}__decoders", decb)
     lookups = (store.read(f"{table}__service_routers"), store.read(f"{table}__decoders"))
-    store.create_if_absent(table, history_schema(stream.schema), partition_by="MES")
+    schema = history_schema(stream.schema)
+    store.create_if_absent(table, schema, partition_by="MES")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _applied(store, table, table, batch_id):
@@ -255,7 +294,7 @@ def history_upsert_stream(
         finally:
             batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint, schema, every)
 
 
 def late_quarantine_stream(
@@ -265,7 +304,8 @@ def late_quarantine_stream(
     quarantine: str,
     live: str,
     checkpoint: str,
-) -> None:
+    every: str | None = None,
+) -> StreamRun:
     """Route base rows that arrive after their month closed to a quarantine table.
 
     A row is late when ``load_ts`` is on or after the first instant of the
@@ -291,4 +331,4 @@ def late_quarantine_stream(
         finally:
             batch.unpersist()
 
-    _run(tagged.writeStream.foreachBatch(apply), checkpoint)
+    return _run(tagged.writeStream.foreachBatch(apply), checkpoint, schema, every)

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from lineledger import queries as Q
 from lineledger.config import GMM
@@ -84,5 +85,37 @@ def test_restarted_dedup_stream(spark):
     sink, cp = os.path.join(work, "sink"), os.path.join(work, "cp")
     for upto in (1, 3, 3):
         _feed(incoming, pieces, upto)
-        schema = routers_stream(spark, GMM, incoming, sink, cp, Q.SCENARIO)
-    assert_same(spark.read.schema(schema).parquet(sink), duck(src).sql(S.STREAM_ROUTERS_GMM_SQL).df())
+        run = routers_stream(spark, GMM, incoming, sink, cp, Q.SCENARIO)
+    assert_same(spark.read.schema(run.schema).parquet(sink), duck(src).sql(S.STREAM_ROUTERS_GMM_SQL).df())
+
+
+def test_a_replayed_batch_is_skipped(spark):
+    # The quarantine already records batch 0 as applied (as after a crash
+    # between its commit and the stream's own checkpoint); replaying batch 0
+    # must not add its rows a second time.
+    src = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    store = TableStore(spark, os.path.join(work, "store"))
+    base = spark.read.parquet(f"{src}/customer_base.parquet")
+    schema = base.withColumn("MES", F.lit(None).cast("date")).schema
+    store.create_if_absent("quarantine", schema)
+    store.append("quarantine", spark.createDataFrame([], schema), markers={"stream:quarantine": 0})
+    late_quarantine_stream(spark, f"{src}/customer_base.parquet", store, "quarantine", "live", os.path.join(work, "cp"))
+    assert store.read("quarantine").count() == 0
+    assert store.read("live").count() > 0
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark):
+    src = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    run = routers_stream(
+        spark, GMM, f"{src}/router_gmm.parquet", os.path.join(work, "sink"), os.path.join(work, "cp"), Q.SCENARIO,
+        every="1 second",
+    )
+    try:
+        assert run.query.isActive
+        run.query.processAllAvailable()
+    finally:
+        run.query.stop()
+    got = spark.read.schema(run.schema).parquet(os.path.join(work, "sink"))
+    assert_same(got, duck(src).sql(S.STREAM_ROUTERS_GMM_SQL).df())
