@@ -10,7 +10,8 @@ join on the key:
 * every other target row is kept unchanged.
 
 Keys compare with ``=``: a NULL key part never matches, so NULL-key source rows
-are always inserted, as standard MERGE does.
+are always inserted, as standard MERGE does.  Rows with a NULL key part bypass
+the join altogether.
 """
 
 from __future__ import annotations
@@ -78,6 +79,18 @@ def upsert(
     if check:
         check_single_match(target, source, keys)
 
+    bypass = []
+    if not null_safe:
+        # A row with a NULL key part matches nothing: target rows stay, source
+        # rows are inserts.  They skip the join, where they would all hash to
+        # one reducer per month, however many of them there are.
+        has_null = None
+        for k in keys:
+            term = F.col(k).isNull()
+            has_null = term if has_null is None else has_null | term
+        bypass = [target.where(has_null), source.select(*columns).where(has_null)]
+        target, source = target.where(~has_null), source.where(~has_null)
+
     # One full outer join on the key shuffles each side once: matched pairs
     # give updated rows, target-only rows stay, source-only rows are inserts.
     t = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
@@ -94,4 +107,7 @@ def upsert(
             out.append(F.when(in_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
             out.append(F.when(in_target, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-    return t.join(s, cond, "full_outer").select(*out)
+    merged = t.join(s, cond, "full_outer").select(*out)
+    for rows in bypass:
+        merged = merged.unionByName(rows)
+    return merged
