@@ -36,10 +36,12 @@ _COMMIT = "commit"
 _UNPARTITIONED = ""
 
 # Visibility comes from the log, not from the output committer, so the
-# committer can move task files straight into place (algorithm 2) and skip
-# the _SUCCESS marker: files of a failed job belong to no logged commit.
+# _SUCCESS marker is skipped: files of a failed job belong to no logged commit.
+# The committer is the two-phase one (algorithm 1): a task attempt's
+# files only move into place at job commit, so a retried task after a lost
+# executor cannot leave a partial copy of its output behind.
 _WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.algorithm.version": "1",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
