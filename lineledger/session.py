@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
     # the customer count fall back to shuffled joins above it.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    # Strict casts and date parsing are part of the job's contract.
+    # Strict casts and date parsing are part of the jobs' semantics.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
