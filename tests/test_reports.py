@@ -118,3 +118,26 @@ def test_top_router_model_shares(spark, scale):
     for m, s in got.items():
         assert share[m] >= 0.04
         assert abs(s - share[m]) <= 0.1 * share[m]
+
+
+def test_distinct_estimates_hold_at_large_counts(spark):
+    from pyspark.sql import functions as F
+
+    from lineledger.plans import approx as A
+
+    # Made-up decoder sightings: 400k customers in one month, 900k in another,
+    # each seen on three days, so the sketches leave their exact sparse form.
+    sightings = (
+        spark.range(0, 1_300_000, numPartitions=8)
+        .select(
+            F.lit("GMM").alias("FAMILY"),
+            F.concat(F.lit("c"), F.col("id").cast("string")).alias("customer_id"),
+            F.when(F.col("id") < 400_000, F.lit("2024-10-05")).otherwise(F.lit("2024-11-05")).cast("date").alias("day"),
+        )
+        .select("FAMILY", "customer_id", "day", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("k"))
+        .select("FAMILY", "customer_id", F.date_add("day", F.col("k")).alias("data_day_dt"))
+    )
+    got = {r.MES.isoformat(): r.CUSTOMERS_EST for r in A.approx_tv_customers(sightings).collect()}
+    assert set(got) == {"2024-10-01", "2024-11-01"}
+    assert abs(got["2024-10-01"] - 400_000) <= 0.02 * 400_000
+    assert abs(got["2024-11-01"] - 900_000) <= 0.02 * 900_000
