@@ -46,6 +46,9 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int | None
     runaway input and raises instead of returning a partial answer.
     """
     key = ["kind", "k1", "k2"]
+    # Every round joins the edges twice; they are materialised once instead of
+    # being derived from the services again in each round.
+    edges = edges.select("node", *key).checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     rounds = 0
     while True:
