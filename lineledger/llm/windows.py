@@ -13,7 +13,7 @@ is one row, which keeps the shuffled rows to about one in a hundred bytes:
 2. The second digit is a hash of all the bytes of the row.  Rows that agree in it repeat as a whole.
 3. Where rows with one anchor differ, one of each kind sends its bytes, and the remaining
    digits, a quarter of a window each, sort the single windows.  Anchors with very many kinds of
-   rows are sorted by Spark as (anchor, window hash) rows, which aggregate before the shuffle.
+   rows are sorted by Spark, in parts of 16 windows and then one by one; these rows aggregate before the shuffle.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ WINDOW = 400
 GRAM = 32
 #: Bytes hashed at once; also bounds the rows of one anchor that a task sorts by itself.
 PIECE = 2**21
+#: Windows that are compared at once where an anchor has very many kinds of runs.
+PART = 16
 _BASE = 0x9E3779B97F4A7C15
 _LAST = 2**64 - 1
 
@@ -157,20 +159,44 @@ def _sorted_groups(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.
         yield repeated_in_group(pd.concat(held, ignore_index=True), window)
 
 
-def _single_windows(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
+def _parts(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
+    """Each run in parts of up to ``PART`` windows, cut at the same distances from the anchor in every run."""
     for batch in batches:
-        for anchor, kind, count, data in zip(batch["anchor"], batch["kind"], batch["count"], batch["bytes"]):
+        for anchor, kind, count, offset, data in zip(*(batch[c] for c in ("anchor", "kind", "count", "offset", "bytes"))):
             nth = np.arange(count)
-            hashes = Hashes(np.frombuffer(data, dtype=np.uint8)).of(nth, nth + window)
-            yield pd.DataFrame({"anchor": anchor, "kind": kind, "first": nth, "hash": hashes.view(np.int64)})
+            hashes = Hashes(np.frombuffer(data, dtype=np.uint8))
+            part = (offset - nth) // PART
+            first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+            end = np.r_[first[1:], count]
+            clipped = ((offset - first) % PART * PART + end - first).astype(np.uint64)
+            whole = (hashes.of(first, end - 1 + window) ^ clipped).view(np.int64)
+            each = np.split(hashes.of(nth, nth + window).view(np.int64), first[1:])
+            yield pd.DataFrame({"anchor": anchor, "kind": kind, "part": part[first], "hash": whole, "first": first, "each": each})
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def _repeated_parts(parts: DataFrame) -> DataFrame:
+    """(anchor, kind, first, last) of repeated windows, where one anchor has too many kinds of runs for a task.
+
+    Equal parts repeat as a whole.  One of each kind of part is then split into its
+    windows, to find those that only some kinds share.
+    """
+    kinds = stored(parts.groupBy("anchor", "part", "hash").agg(F.count("*").alias("places"), F.min(F.struct("kind", "first", "each")).alias("one")))
+    again = kinds.where("places > 1").select("anchor", "part", "hash")
+    whole = parts.join(again, ["anchor", "part", "hash"]).select("anchor", "kind", "first", (F.col("first") + F.size("each") - 1).alias("last"))
+    single = kinds.select("anchor", "part", "places", "one.kind", "one.first", F.posexplode("one.each").alias("n", "window"))
+    shared = single.groupBy("anchor", "part", "window").count().where("count > 1").drop("count")
+    place = F.col("first") + F.col("n")
+    rest = single.where("places = 1").join(shared, ["anchor", "part", "window"]).select("anchor", "kind", place.alias("first"), place.alias("last"))
+    return whole.unionByName(rest)
+
+
+def repeated_spans(docs: DataFrame, window: int = WINDOW, kinds_in_task: int | None = None) -> DataFrame:
     """(id, body, spans): sorted (start, end) byte ranges of each text that repeated windows cover.
 
     ``docs`` has id, body (a hash of the text) and text (not null).  Texts without such a window are absent.
+    A task sorts anchors with up to ``kinds_in_task`` kinds of runs, by default as many as fit a piece.
     """
-    most = PIECE // (4 * window)
+    most = PIECE // (4 * window) if kinds_in_task is None else kinds_in_task
     runs = stored(docs.mapInPandas(lambda b: _runs(b, window), f"anchor long, kind long, {docs.select('id').schema[0].simpleString().replace(':', ' ')}, body long, start long, count int, offset int"))
     place = F.struct("id", "body", "start", "count", "offset")
     kinds = runs.groupBy("anchor", "kind").agg(F.count("*").alias("places"), F.min(place).alias("one"))
@@ -191,9 +217,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     few = bytes_of(f"kinds > 1 AND kinds <= {most}").repartition("anchor").sortWithinPartitions("anchor")
     found = whole.unionByName(few.mapInPandas(lambda b: _sorted_groups(b, window), span))
     if not kinds.where(F.col("kinds") > most).isEmpty():
-        single = stored(bytes_of(f"kinds > {most}").mapInPandas(lambda b: _single_windows(b, window), "anchor long, kind long, first long, hash long"))
-        again = single.groupBy("anchor", "hash").count().where("count > 1").drop("count")
-        found = found.unionByName(single.join(again, ["anchor", "hash"]).select("anchor", "kind", "first", F.col("first").alias("last")))
+        parts = "anchor long, kind long, part long, hash long, first long, each array<long>"
+        found = found.unionByName(_repeated_parts(stored(bytes_of(f"kinds > {most}").mapInPandas(lambda b: _parts(b, window), parts))))
     spans = runs.join(found, ["anchor", "kind"]).select(
         "id", "body", F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + window).alias("end")).alias("span")
     )
@@ -211,14 +236,14 @@ def cut(data: bytes, spans: list) -> tuple[bytes, int]:
     return b"".join([*kept, data[at:]]), gaps
 
 
-def drop_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
+def drop_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, kinds_in_task: int | None = None) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept_sha256, kept) of every row; ``kept`` are the remaining bytes.
 
     Every copy loses the window, the first one too.  A null text counts as empty.  Rows
     that agree in id and text are copies of each other like any others.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("body"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = repeated_spans(rows, window).toDF("id_", "body_", "spans")
+    spans = repeated_spans(rows, window, kinds_in_task).toDF("id_", "body_", "spans")
     joined = rows.join(spans, F.col("id").eqNullSafe(F.col("id_")) & (F.col("body") == F.col("body_")), "left")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
