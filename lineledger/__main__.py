@@ -32,7 +32,7 @@ def _date(text: str) -> dt.date:
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="lineledger", description=__doc__.split("\n")[0])
-    p.add_argument("command", choices=["refresh", "backfill", "reload", "rebuild", "replay", "check"])
+    p.add_argument("command", choices=["refresh", "backfill", "reload", "rebuild", "replay", "delete", "check"])
     p.add_argument("--sources", required=True, help="folder holding <table>.parquet sources")
     p.add_argument("--base", help="customer-base shards (glob or folder), if not under --sources")
     p.add_argument("--store", help="folder of the staged tables and histories")
@@ -70,17 +70,19 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "rebuild":
         for fam in families:
             H.FamilyRun(fam, sources, store, window).rebuild()
-        stored = [H.table_names(f)["history"] for f in FAMILIES.values()]
-        H.unify(store, [name for name in stored if store.exists(name)])
-    elif args.command in ("reload", "replay"):
+        H.publish(store)
+    elif args.command in ("reload", "replay", "delete"):
         if args.lo is None or args.hi is None:
             print("--from and --to are required", file=sys.stderr)
             return 2
         for fam in families:
-            if args.command == "reload":
+            if args.command == "delete":
+                H.delete_period(store, H.table_names(fam)["history"], args.lo, args.hi)
+            elif args.command == "reload":
                 H.FamilyRun(fam, sources, store, window).reload(args.lo, args.hi)
             else:
                 H.replay_daily(fam, sources, store, window.start, args.lo, args.hi)
+        H.publish(store)
     return 0
 
 

@@ -1,20 +1,17 @@
 """Which broadband lines lose their router or decoder next month.
 
-Examples are (line, month) pairs from the family snapshots where the line has
-a router or a decoder this month and is still present next month; the label
-says whether a device it had is gone next month.  Features describe the
-month's devices, service footprint, tariff text and activity:
+Examples are (line, month) pairs.  A line has a router or decoder in a month when it was
+sighted in that month, so the answer follows the dated sightings and not the device that
+the history attaches to every month.  An example counts when the line had a device and is still
+present next month; the label says whether a device it had is no longer seen then.
+Lines that leave are no examples: that would be churn.
 
-* device and service attributes of the snapshot row (models, footprint owner
-  and rank, territory, brand, family);
-* months the line has been present so far, distinct snapshot days and tariff
-  texts this month (from the qualifying base rows);
-* days the customer's decoder and the line's router were seen this month.
+Features are known by the end of the month: brand, tariff text, months present so
+far, snapshot days and tariff texts this month, and days on which devices were seen.
 
 A logistic regression is trained on every transition but the last and scored
 on the last one, whose true outcome is known, so the reported AUC is held-out.
 The fitted model then scores the newest month, whose outcome is not yet known.
-Everything runs in Spark ML: feature assembly and training are distributed.
 """
 
 from __future__ import annotations
@@ -24,18 +21,17 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineledger.functions import month_of, try_compact_date, upper_key
 
-CATEGORICAL = ("FAMILY", "brand_ds", "ROUTER_MODEL_ID", "DECO_MODEL", "FOOTPRINT_OWNER", "TERRITORYOWNER")
+CATEGORICAL = ("FAMILY", "brand_ds")
 NUMERIC = (
     "HAS_CPE",
     "HAS_STB",
-    "RANK",
     "MONTHS_SO_FAR",
     "BASE_DAYS",
     "TARIFFS",
@@ -47,17 +43,13 @@ NUMERIC = (
 def line_months(
     snapshots: DataFrame, qualifying: DataFrame, tv: DataFrame, routers: DataFrame
 ) -> DataFrame:
-    """One feature row per (FAMILY, PK, MES) with a non-NULL key, plus next month's devices.
+    """One feature row per (FAMILY, PK, MES) with a non-NULL key, with what becomes of its devices next month.
 
     ``tv`` has FAMILY, customer_id, brand_ds, data_day_dt of decoder sightings;
     ``routers`` has FAMILY, provcode_id, data_day_dt of router sightings.
     """
     rows = snapshots.where(F.col("PK").isNotNull()).select(
-        "FAMILY", "PK", "MES", "brand_ds", "customer_id",
-        "ROUTER_MODEL_ID", "DECO_MODEL", "FOOTPRINT_OWNER", "TERRITORYOWNER", "PROVISIONING_CODE", "tariff_ds",
-        F.col("DEVICE_TYPE").isNotNull().alias("cpe"),
-        F.col("DEVICE_TYPE2").isNotNull().alias("stb"),
-        F.coalesce(F.col("FOOTPRINT_RANK").try_cast("double"), F.lit(0.0)).alias("RANK"),
+        "FAMILY", "PK", "MES", "brand_ds", "customer_id", "PROVISIONING_CODE", "tariff_ds"
     )
     activity = (
         qualifying.where(F.col("PK").isNotNull())
@@ -85,24 +77,19 @@ def line_months(
         .join(router_days, ["FAMILY", "code", "MES"], "left")
         .withColumn("MONTHS_SO_FAR", F.row_number().over(w).cast("double"))
     )
-    nxt = rows.select(
-        "FAMILY", "PK", F.add_months("MES", -1).alias("MES"),
-        F.col("cpe").alias("next_cpe"), F.col("stb").alias("next_stb"),
-    )
-    out = feats.join(nxt, ["FAMILY", "PK", "MES"], "left")
-    lost = (F.col("cpe") & ~F.coalesce("next_cpe", F.lit(False))) | (
-        F.col("stb") & ~F.coalesce("next_stb", F.lit(False))
-    )
-    return out.select(
-        "FAMILY", "PK", "MES", "brand_ds", "ROUTER_MODEL_ID", "DECO_MODEL", "FOOTPRINT_OWNER", "TERRITORYOWNER",
+    feats = feats.withColumns({"cpe": F.col("ROUTER_DAYS").isNotNull(), "stb": F.col("DECODER_DAYS").isNotNull()})
+    stays = F.lead("MES").over(w) == F.add_months("MES", 1)
+    lost = (F.col("cpe") & ~F.lead("cpe").over(w)) | (F.col("stb") & ~F.lead("stb").over(w))
+    return feats.select(
+        "FAMILY", "PK", "MES", "brand_ds",
         F.coalesce("tariff_ds", F.lit("")).alias("tariff_ds"),
         F.col("cpe").cast("double").alias("HAS_CPE"),
         F.col("stb").cast("double").alias("HAS_STB"),
-        "RANK", "MONTHS_SO_FAR",
+        "MONTHS_SO_FAR",
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ("BASE_DAYS", "TARIFFS", "DECODER_DAYS", "ROUTER_DAYS")],
         (F.col("cpe") | F.col("stb")).alias("has_device"),
-        F.col("next_cpe").isNotNull().alias("has_next"),
-        lost.cast("double").alias("label"),
+        F.coalesce(stays, F.lit(False)).alias("has_next"),
+        F.when(stays, lost.cast("double")).alias("label"),
     )
 
 
@@ -115,7 +102,7 @@ def _pipeline() -> Pipeline:
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
     tokens = RegexTokenizer(inputCol="tariff_ds", outputCol="tariff_tokens", pattern=r"[^\p{L}\p{N}]+")
-    tariff = HashingTF(inputCol="tariff_tokens", outputCol="tariff_tf", numFeatures=64)
+    tariff = CountVectorizer(inputCol="tariff_tokens", outputCol="tariff_tf")
     assemble = VectorAssembler(
         inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["tariff_tf", *NUMERIC], outputCol="features"
     )
@@ -131,7 +118,7 @@ def device_loss_model(examples: DataFrame, last_known: dt.date, newest: dt.date)
     or 'score') and HELDOUT_AUC.
     """
     usable = examples.where(F.col("has_device"))
-    labelled = usable.where(F.col("has_next") | (F.col("MES") < F.lit(newest)))
+    labelled = usable.where("has_next")
     train = labelled.where(F.col("MES") < F.lit(last_known))
     heldout = labelled.where(F.col("MES") == F.lit(last_known))
     score = usable.where(F.col("MES") == F.lit(newest))

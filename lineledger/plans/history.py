@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from lineledger.config import (
+    FAMILIES,
     HISTORY_COLUMNS,
     HISTORY_KEY,
     UPDATABLE_COLUMNS,
@@ -93,6 +94,7 @@ def merge_slice(
     ``unique_source`` when the slice is known to hold one row per non-NULL key
     (a snapshot is, by construction) to skip the duplicate-match check.
     """
+    version = store.version(name)
     store.check_columns(name, slice_df)
     keys = [m.isoformat() for m in months]
     columns = store.schema(name).fieldNames()
@@ -112,7 +114,7 @@ def merge_slice(
         ).unionByName(source.where(~in_stored))
     else:
         merged = source
-    store.rewrite_partitions(name, merged, keys, before_commit=on_written)
+    store.rewrite_partitions(name, merged, keys, before_commit=on_written, read_version=version)
 
 
 def delete_period(store: TableStore, name: str, lo: dt.date, hi: dt.date) -> list[str]:
@@ -126,33 +128,32 @@ def drop_history(store: TableStore, name: str) -> bool:
     return store.drop(name)
 
 
-def unify(
-    store: TableStore,
-    names: Sequence[str],
-    target: str = UNIFIED,
-    months: Sequence[dt.date] | None = None,
-) -> DataFrame:
+def unify(store: TableStore, names: Sequence[str], target: str = UNIFIED) -> DataFrame:
     """Publish every row of the named histories, stacked by name, as ``target``.
 
-    With ``months`` (the months a run changed) and a unified table of the same
-    columns already in place, only those months are rewritten: the result is
-    the same table, but a daily run copies one month instead of the whole
-    history.  Otherwise the table is replaced in full.
+    The published table remembers which commits of each history it was made from, so only
+    months that changed since then are written again, whatever changed them.  With
+    other histories or columns than before, the table is replaced in full.
     """
-    if months is not None and store.exists(target):
-        keys = sorted({m.isoformat() for m in months})
-        frames = [store.read(n, partitions=keys) for n in names]
-        stacked = stack_by_name(frames)
-        want = {f.name.lower(): f.dataType.simpleString() for f in store.schema(target).fields}
-        have = {f.name.lower(): f.dataType.simpleString() for f in stacked.schema.fields}
-        if want == have:
-            store.rewrite_partitions(target, stacked, keys)
+    now = {n: store.commits(n) for n in names}
+    before = store.markers(target).get("histories") if store.exists(target) else None
+    if before is not None and before.keys() == now.keys():
+        months = sorted({m for n in names for m in now[n].keys() | before[n].keys() if now[n].get(m) != before[n].get(m)})
+        stacked = stack_by_name([store.read(n, partitions=months) for n in names])
+        kinds = lambda schema: {f.name.lower(): f.dataType for f in schema.fields}
+        if kinds(store.schema(target)) == kinds(stacked.schema):
+            store.rewrite_partitions(target, stacked, months, markers={"histories": now})
             return store.read(target)
-    frames = [store.read(n) for n in names]
-    store.replace(target, stack_by_name(frames), partition_by="MES")
+    store.replace(target, stack_by_name([store.read(n) for n in names]), partition_by="MES", markers={"histories": now})
     return store.read(target)
 
 
+def publish(store: TableStore) -> DataFrame:
+    """Publish the histories of every family that has one."""
+    names = [table_names(family)["history"] for family in FAMILIES.values()]
+    return unify(store, [n for n in names if store.exists(n)])
+
+
 @dataclass
 class FamilyRun:
     """One family's run against a table store.
@@ -289,14 +290,9 @@ def refresh_all(
     mode: str = "current",
     parallel: bool = True,
 ) -> DataFrame:
-    """The scheduled run: refresh every family with one window, then publish.
-
-    Only the months this run merged are republished when the unified table
-    already exists with the same columns.
-    """
-    names = run_families(families, sources, store, window, mode, parallel)
-    merged = FamilyRun(families[0], sources, store, window).merge_months(mode)
-    return unify(store, names, months=merged)
+    """The scheduled run: refresh ``families`` with one window, then publish all stored histories."""
+    run_families(families, sources, store, window, mode, parallel)
+    return publish(store)
 
 
 def compare_histories(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ checks the DataFrame merge independently.
 """
 
 from lineledger.config import HISTORY_COLUMNS, UPDATABLE_COLUMNS
-from lineledger.plans.snapshot import SNAPSHOT_GMM_SQL, SNAPSHOT_KRTV_SQL
+from lineledger.plans.stored_sql import GMM_SEED_SQL, KRTV_SEED_SQL, SNAPSHOT_GMM_SQL, SNAPSHOT_KRTV_SQL
 
 # Customer-base columns of the source tables, in order.
 BASE_COLUMNS = (
@@ -17,10 +17,6 @@ BASE_COLUMNS = (
 ALL_COLUMNS = BASE_COLUMNS + tuple(n for n, _ in HISTORY_COLUMNS)
 
 
-def _at(sql: str, run_date: str) -> str:
-    return sql.replace("DATE '2024-12-18'", f"DATE '{run_date}'")
-
-
 def _merge(target: str, source: str) -> str:
     picked = ",\n    ".join(
         f"CASE WHEN S.PK IS NOT NULL THEN S.{c} ELSE T.{c} END AS {c}" if c in UPDATABLE_COLUMNS else f"T.{c}"
@@ -36,18 +32,15 @@ SELECT {cols} FROM S WHERE NOT EXISTS (SELECT 1 FROM T WHERE T.PK = S.PK AND T.M
 """
 
 
-GMM_AT_BACKFILL_SQL = _at(SNAPSHOT_GMM_SQL, "2024-12-10")
-KRTV_AT_BACKFILL_SQL = _at(SNAPSHOT_KRTV_SQL, "2024-12-10")
-
 HISTORY_BACKFILL_GMM_SQL = SNAPSHOT_GMM_SQL
 HISTORY_BACKFILL_KRTV_SQL = SNAPSHOT_KRTV_SQL
 ENSURE_HISTORY_SQL = f"SELECT * FROM ({SNAPSHOT_GMM_SQL}) WHERE FALSE"
 
 DAILY_REFRESH_GMM_SQL = _merge(
-    GMM_AT_BACKFILL_SQL, f"SELECT * FROM ({SNAPSHOT_GMM_SQL}) WHERE MES = DATE '2024-12-01'"
+    GMM_SEED_SQL, f"SELECT * FROM ({SNAPSHOT_GMM_SQL}) WHERE MES = DATE '2024-12-01'"
 )
 DAILY_REFRESH_KRTV_SQL = _merge(
-    KRTV_AT_BACKFILL_SQL, f"SELECT * FROM ({SNAPSHOT_KRTV_SQL}) WHERE MES = DATE '2024-12-01'"
+    KRTV_SEED_SQL, f"SELECT * FROM ({SNAPSHOT_KRTV_SQL}) WHERE MES = DATE '2024-12-01'"
 )
 DAILY_REFRESH_ALL_SQL = f"({DAILY_REFRESH_GMM_SQL}) UNION ALL ({DAILY_REFRESH_KRTV_SQL})"
 
@@ -55,10 +48,10 @@ DAILY_REFRESH_ALL_SQL = f"({DAILY_REFRESH_GMM_SQL}) UNION ALL ({DAILY_REFRESH_KR
 # ends exactly where one uninterrupted refresh does.
 RESTART_REFRESH_SQL = DAILY_REFRESH_GMM_SQL
 
-MERGE_UPSERT_SQL = _merge(GMM_AT_BACKFILL_SQL, SNAPSHOT_GMM_SQL)
+MERGE_UPSERT_SQL = _merge(GMM_SEED_SQL, SNAPSHOT_GMM_SQL)
 
 HISTORY_RELOAD_SQL = f"""
-SELECT * FROM ({GMM_AT_BACKFILL_SQL}) WHERE MES NOT BETWEEN DATE '2024-10-01' AND DATE '2024-11-30'
+SELECT * FROM ({GMM_SEED_SQL}) WHERE MES NOT BETWEEN DATE '2024-10-01' AND DATE '2024-11-30'
 UNION ALL
 SELECT * FROM ({SNAPSHOT_GMM_SQL}) WHERE MES BETWEEN DATE '2024-10-01' AND DATE '2024-11-30'
 """
@@ -81,35 +74,3 @@ WHERE A.PK IS NULL OR B.PK IS NULL OR {" OR ".join(f"A.{c} IS DISTINCT FROM B.{c
 HISTORY_KEY_CHECK_SQL = f"""
 SELECT PK, MES, count(*) AS ROWS FROM ({DAILY_REFRESH_ALL_SQL}) GROUP BY PK, MES HAVING count(*) > 1
 """
-
-
-def _replay_sql() -> str:
-    import datetime as dt
-
-    runs = []
-    day = dt.date(2024, 11, 1)
-    while day <= dt.date(2024, 12, 18):
-        month = day.replace(day=1).isoformat()
-        runs.append(
-            f"SELECT DATE '{day.isoformat()}' AS RUN_DATE, * FROM ({_at(SNAPSHOT_GMM_SQL, day.isoformat())}) "
-            f"WHERE MES = DATE '{month}'"
-        )
-        day += dt.timedelta(days=1)
-    every = " UNION ALL ".join(f"({r})" for r in runs)
-    keep = ", ".join(f"L.{c}" if c in UPDATABLE_COLUMNS else f"F.{c}" for c in ALL_COLUMNS)
-    return f"""
-WITH E AS ({every}),
-F AS (SELECT * FROM E WHERE PK IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY PK, MES ORDER BY RUN_DATE) = 1),
-L AS (SELECT * FROM E WHERE PK IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY PK, MES ORDER BY RUN_DATE DESC) = 1)
-SELECT {keep} FROM F JOIN L ON F.PK = L.PK AND F.MES = L.MES
-UNION ALL
-SELECT {", ".join(ALL_COLUMNS)} FROM E WHERE PK IS NULL
-"""
-
-
-# Each PK's base columns come from the run where it first appears in its
-# month, its updatable columns from the month's last run; NULL-PK rows pile up
-# one per run.  This closed form checks the sequence of merges.
-DAILY_REPLAY_HISTORY_SQL = _replay_sql()

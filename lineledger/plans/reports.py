@@ -393,19 +393,24 @@ def telemetry_repeats(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return stack_by_name(frames)
 
 
-def router_model_swaps(snapshots: DataFrame) -> DataFrame:
-    """Lines whose attached router model changed from one month to the next.
+def router_model_swaps(snapshots: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Lines whose router was last seen with another model than in the month before.
 
-    Both months need a non-NULL model; the row names the month of the new model.
+    A month's model is the newest one reported for the line's provisioning code in that month (ties: the
+    smallest); the row names the month of the new model.
     """
-    lines = snapshots.where(F.col("PK").isNotNull() & F.col("ROUTER_MODEL_ID").isNotNull()).select(
-        "FAMILY", "PK", "MES", "ROUTER_MODEL_ID"
-    )
-    before = lines.select(
-        "FAMILY", "PK", F.add_months("MES", 1).alias("MES"), F.col("ROUTER_MODEL_ID").alias("PREVIOUS_MODEL")
-    )
+    newest = F.struct(-F.unix_date("data_day_dt"), "model")
+    models = (
+        sightings.where(F.col("provcode_id").isNotNull() & F.col("model").isNotNull())
+        .groupBy("FAMILY", upper_key("provcode_id").alias("key"), month_of("data_day_dt").alias("MES"))
+        .agg(F.min(newest)["model"].alias("ROUTER_MODEL_ID"))
+    )
+    lines = snapshots.where(F.col("PK").isNotNull()).select("FAMILY", "PK", "MES", upper_key("PROVISIONING_CODE").alias("key"))
+    seen = lines.join(models, ["FAMILY", "key", "MES"])
+    line = Window.partitionBy("FAMILY", "PK").orderBy("MES")
+    previous = F.when(F.lag("MES").over(line) == F.add_months("MES", -1), F.lag("ROUTER_MODEL_ID").over(line))
     return (
-        lines.join(before, ["FAMILY", "PK", "MES"], "inner")
+        seen.withColumn("PREVIOUS_MODEL", previous)
         .where(F.col("PREVIOUS_MODEL") != F.col("ROUTER_MODEL_ID"))
         .select("FAMILY", "PK", "MES", "PREVIOUS_MODEL", "ROUTER_MODEL_ID")
     )

@@ -1,17 +1,18 @@
 """Reference SQL (DuckDB) for the reports, for the standard scenario.
 
 Start 2024-09-01, run date 2024-12-18.  Each constant reads views named after
-the source tables and states, independently of the DataFrame plans, what the
+the source tables and the stored staging and snapshot tables, and states, independently of the DataFrame plans, what the
 report of the same name returns; the tests compare the two.
 """
 
-from lineledger.plans.snapshot import SNAPSHOT_GMM_SQL, SNAPSHOT_KRTV_SQL
-from lineledger.plans.staging import (
+from lineledger.plans.stored_sql import (
     DECODERS_GMM_SQL,
     DECODERS_KRTV_SQL,
     ROUTERS_GMM_SQL,
     SERVICE_ROUTERS_GMM_SQL,
     SERVICE_ROUTERS_KRTV_SQL,
+    SNAPSHOT_GMM_SQL,
+    SNAPSHOT_KRTV_SQL,
 )
 
 _BOTH_SNAPSHOTS = f"""
@@ -284,15 +285,6 @@ SELECT 'KRTV', (SELECT count(*) FROM ({SNAPSHOT_KRTV_SQL}) WHERE MES = DATE '202
        DATE '2024-09-01', DATE '2024-12-18'
 """
 
-ROUTER_MODEL_SWAPS_SQL = f"""
-WITH {_BOTH_SNAPSHOTS},
-L AS (SELECT FAMILY, PK, MES, ROUTER_MODEL_ID FROM S WHERE PK IS NOT NULL AND ROUTER_MODEL_ID IS NOT NULL)
-SELECT cur.FAMILY, cur.PK, cur.MES, prev.ROUTER_MODEL_ID AS PREVIOUS_MODEL, cur.ROUTER_MODEL_ID
-FROM L cur JOIN L prev ON prev.FAMILY = cur.FAMILY AND prev.PK = cur.PK
-  AND prev.MES = CAST(cur.MES - INTERVAL 1 MONTH AS DATE)
-WHERE prev.ROUTER_MODEL_ID <> cur.ROUTER_MODEL_ID
-"""
-
 HISTORY_PARTITION_SIZES_SQL = f"""
 WITH {_BOTH_SNAPSHOTS}
 SELECT FAMILY, MES, count(*) AS ROWS, count(DISTINCT PK) AS LINES,

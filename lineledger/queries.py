@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineledger import streaming as ST
-from lineledger.config import GMM, KRTV, RunWindow
+from lineledger.config import GMM, KRTV, Family, RunWindow
 from lineledger.operators import load_audit as audit_rows
 from lineledger.operators import stack_by_name
 from lineledger.plans import approx as A
@@ -40,44 +40,51 @@ def _sources(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 
 
+def _replaced(spark: SparkSession, table: str, family: Family, rows: DataFrame) -> DataFrame:
+    """Stores ``rows`` as the family's table and returns what was stored."""
+    store, name = fresh_store(spark), H.table_names(family)[table]
+    store.replace(name, rows, partition_by="MES" if table == "snapshot" else None)
+    return store.read(name)
+
+
 def routers_gmm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct monthly sightings of active GMM routers since the start."""
-    return staging.routers(GMM, _sources(spark, source_dir), SCENARIO)
+    return _replaced(spark, "routers", GMM, staging.routers(GMM, _sources(spark, source_dir), SCENARIO))
 
 
 def routers_krtv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct monthly sightings of KRTV routers since the start (no active filter)."""
-    return staging.routers(KRTV, _sources(spark, source_dir), SCENARIO)
+    return _replaced(spark, "routers", KRTV, staging.routers(KRTV, _sources(spark, source_dir), SCENARIO))
 
 
 def decoders_gmm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct GMM customer, brand and decoder model within the run window."""
-    return staging.decoders(GMM, _sources(spark, source_dir), SCENARIO)
+    return _replaced(spark, "decoders", GMM, staging.decoders(GMM, _sources(spark, source_dir), SCENARIO))
 
 
 def decoders_krtv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct KRTV customer, brand and decoder model within the run window."""
-    return staging.decoders(KRTV, _sources(spark, source_dir), SCENARIO)
+    return _replaced(spark, "decoders", KRTV, staging.decoders(KRTV, _sources(spark, source_dir), SCENARIO))
 
 
 def service_routers_gmm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fixed end-of-period services matched to GMM routers on the folded code."""
-    return staging.service_routers(GMM, _sources(spark, source_dir), SCENARIO)
+    return _replaced(spark, "service_routers", GMM, staging.service_routers(GMM, _sources(spark, source_dir), SCENARIO))
 
 
 def service_routers_krtv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fixed end-of-period KRTV services matched on code and access id."""
-    return staging.service_routers(KRTV, _sources(spark, source_dir), SCENARIO)
+    return _replaced(spark, "service_routers", KRTV, staging.service_routers(KRTV, _sources(spark, source_dir), SCENARIO))
 
 
 def snapshot_gmm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest qualifying GMM row per line and month, enriched."""
-    return snap.monthly_snapshot(GMM, _sources(spark, source_dir), SCENARIO)
+    return _replaced(spark, "snapshot", GMM, snap.monthly_snapshot(GMM, _sources(spark, source_dir), SCENARIO))
 
 
 def snapshot_krtv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest qualifying KRTV row per line and month, enriched on the service key too."""
-    return snap.monthly_snapshot(KRTV, _sources(spark, source_dir), SCENARIO)
+    return _replaced(spark, "snapshot", KRTV, snap.monthly_snapshot(KRTV, _sources(spark, source_dir), SCENARIO))
 
 
 def latest_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,8 +371,8 @@ def router_activity_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def router_model_swaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines whose router model changed between consecutive months."""
-    return R.router_model_swaps(_snapshots(spark, source_dir))
+    """Lines whose router was last seen with another model than in the month before."""
+    return R.router_model_swaps(_snapshots(spark, source_dir), _sightings(spark, source_dir))
 
 
 def history_partition_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -551,7 +558,8 @@ def stream_late_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Base rows routed to quarantine because they arrived after their month closed."""
     store = fresh_store(spark)
     ST.late_quarantine_stream(
-        spark, f"{source_dir}/customer_base.parquet", store, "quarantine", "live", f"{store.root}/_checkpoint"
+        spark, GMM, f"{source_dir}/customer_base.parquet", _sources(spark, source_dir), store, "quarantine", "history",
+        f"{store.root}/_checkpoint", SCENARIO,
     )
     return store.read("quarantine")
 
@@ -575,7 +583,7 @@ def device_loss_model(spark: SparkSession, source_dir: str) -> DataFrame:
     ).where(F.col("data_day_dt") <= F.lit(SCENARIO.run_date))
     routers = R.labelled(
         [
-            ("GMM", src.table("router_gmm").select("provcode_id", "data_day_dt")),
+            ("GMM", src.table("router_gmm").where("active_router_lg").select("provcode_id", "data_day_dt")),
             ("KRTV", src.table("router_krtv").select("provcode_id", "data_day_dt")),
         ]
     ).where(F.col("data_day_dt") <= F.lit(SCENARIO.run_date))

@@ -119,7 +119,10 @@ class _FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
-        """Create a new file; False if it already exists (another writer won)."""
+        """Create a new file; False if it already exists (another writer won).
+
+        Not every object store checks and creates in one step; there, a table must have one writer at a time.
+        """
         fs = self._fs(path)
         p = self._path(path)
         if fs.exists(p):
@@ -143,6 +146,9 @@ class TableStore:
         self.root = root.rstrip("/")
         self._fs = _FileSystem(spark)
 
+    def read_text(self, path: str) -> str:
+        return self._fs.read_text(path)
+
     # -- log -----------------------------------------------------------------
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -185,6 +191,10 @@ class TableStore:
     def partitions(self, name: str) -> list[str]:
         return sorted(k for k in self._live(name)["data"] if k != _UNPARTITIONED)
 
+    def commits(self, name: str) -> dict[str, list[str]]:
+        """The commits that hold each partition's current rows."""
+        return {p: list(c) for p, c in self._live(name)["data"].items()}
+
     def version(self, name: str) -> int | None:
         entry = self._latest(name)
         return None if entry is None else entry["version"]
@@ -243,6 +253,10 @@ class TableStore:
         )
         return df.select(*schema.fieldNames())
 
+    def export(self, name: str, view: str) -> None:
+        """Publish the current rows as the Spark table ``view``, readable by any tool under its name."""
+        self.read(name).write.mode("overwrite").format("parquet").saveAsTable(view)
+
     def unreferenced(self, name: str) -> list[str]:
         """Commit folders that no longer belong to the current version."""
         entry = self._latest(name)
@@ -325,15 +339,19 @@ class TableStore:
         partitions: Sequence[str],
         before_commit: Callable[[], None] | None = None,
         markers: dict | None = None,
+        read_version: int | None = None,
     ) -> None:
         """Replace exactly ``partitions`` with the rows of ``df``.
 
         Rows must fall in the listed partitions; a listed partition without rows
         ends up empty; all other partitions are untouched.  ``before_commit`` runs
         once the files are written and before the log entry makes them visible.  ``df`` is bound to
-        the table's schema by name and must match it exactly.
+        the table's schema by name and must match it exactly.  Pass the version that ``df``
+        was computed from as ``read_version``: if the table has changed since, the write fails.
         """
         entry = self._live(name)
+        if read_version is not None and entry["version"] != read_version:
+            raise StoreError(f"table {name!r} changed after version {read_version} was read")
         part = entry["partition_by"]
         if part is None:
             raise StoreError(f"table {name!r} is not partitioned")

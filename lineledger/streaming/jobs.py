@@ -11,7 +11,8 @@ Two kinds of sink are used:
 * Keyed jobs (newest base row, enriched history, router activity, late-row
   routing) merge each micro-batch into a table of the ``TableStore`` inside
   ``foreachBatch``.  The batch id is committed in the same log entry as the
-  data, so a batch replayed after a failure is recognised and skipped.
+  data, so a batch replayed after a failure is recognised and skipped.  A new
+  checkpoint is a new stream: it starts over and skips nothing.
 
 Each function processes what is available and returns when it is consumed
 (``availableNow``); with ``every`` (e.g. ``"1 minute"``) the same query keeps
@@ -21,7 +22,8 @@ running on a processing-time trigger instead.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,12 +91,13 @@ def _run(writer, checkpoint: str, schema: StructType, every: str | None) -> Stre
     return StreamRun(schema, query)
 
 
-def _marker(stream: str) -> str:
-    return f"stream:{stream}"
+def _marker(store: TableStore, stream: str, checkpoint: str) -> str:
+    """Names a stream's progress after the id in its checkpoint, since a new checkpoint counts from 0 again."""
+    return f"stream:{stream}:{json.loads(store.read_text(f'{checkpoint}/metadata'))['id']}"
 
 
-def _applied(store: TableStore, table: str, stream: str, batch_id: int) -> bool:
-    return store.markers(table).get(_marker(stream), -1) >= batch_id
+def _applied(store: TableStore, table: str, marker: str, batch_id: int) -> bool:
+    return store.markers(table).get(marker, -1) >= batch_id
 
 
 def _months(df: DataFrame) -> list[str]:
@@ -177,7 +180,8 @@ def router_activity_stream(
     store.create_if_absent(table, schema, partition_by="MES")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _applied(store, table, table, batch_id):
+        marker = _marker(store, table, checkpoint)
+        if _applied(store, table, marker, batch_id):
             return
         rows = batch.select(
             "PROVCODE_ID",
@@ -187,11 +191,12 @@ def router_activity_stream(
         ).persist()
         try:
             months = _months(rows)
+            version = store.version(table)
             target = store.read(table, partitions=months)
             merged = upsert(
                 target, rows, ["PROVCODE_ID", "MES"], ["DAYS_SEEN", "ACTIVE_DAYS"], check=False, null_safe=True
             )
-            store.rewrite_partitions(table, merged, months, markers={_marker(table): batch_id})
+            store.rewrite_partitions(table, merged, months, markers={marker: batch_id}, read_version=version)
         finally:
             rows.unpersist()
 
@@ -239,15 +244,17 @@ def base_latest_stream(
     store.create_if_absent(table, schema, partition_by="MES")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _applied(store, table, table, batch_id):
+        marker = _marker(store, table, checkpoint)
+        if _applied(store, table, marker, batch_id):
             return
         batch = batch.persist()
         try:
             months = _months(snap.qualifying_base(family, batch, window))
             if months:
+                version = store.version(table)
                 kept = store.read(table, partitions=months)
                 newest = _keep_newest(family, batch, kept, window, base_columns)
-                store.rewrite_partitions(table, newest, months, markers={_marker(table): batch_id})
+                store.rewrite_partitions(table, newest, months, markers={marker: batch_id}, read_version=version)
         finally:
             batch.unpersist()
 
@@ -272,63 +279,75 @@ def history_upsert_stream(
     the row is recomputed from the newest base row and replaced whole.
     """
     stream = read_stream(spark, base_path)
-    base_columns = list(stream.columns)
+    merge = history_merger(family, stream.schema, static, store, table, checkpoint, window)
+    return _run(stream.writeStream.foreachBatch(merge), checkpoint, history_schema(stream.schema), every)
+
+
+def history_merger(
+    family: Family, base_schema: StructType, static: Sources, store: TableStore, table: str, checkpoint: str, window: RunWindow
+) -> Callable[[DataFrame, int], None]:
+    """A function of (batch, its number) that merges base rows, enriched, into the history ``table``."""
+    base_columns = base_schema.fieldNames()
     srb, decb = snap.snapshot_lookups(family, static, window)
     store.replace(f"{table}__service_routers", srb)
     store.replace(f"{table}__decoders", decb)
     lookups = (store.read(f"{table}__service_routers"), store.read(f"{table}__decoders"))
-    schema = history_schema(stream.schema)
-    store.create_if_absent(table, schema, partition_by="MES")
+    store.create_if_absent(table, history_schema(base_schema), partition_by="MES")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _applied(store, table, table, batch_id):
+        marker = _marker(store, table, checkpoint)
+        if _applied(store, table, marker, batch_id):
             return
         batch = batch.persist()
         try:
             months = _months(snap.qualifying_base(family, batch, window))
             if months:
+                version = store.version(table)
                 kept = store.read(table, partitions=months)
                 newest = _keep_newest(family, batch, kept, window, base_columns)
                 rows = snap.enrich(family, newest, lookups, base_columns)
-                store.rewrite_partitions(table, rows, months, markers={_marker(table): batch_id})
+                store.rewrite_partitions(table, rows, months, markers={marker: batch_id}, read_version=version)
         finally:
             batch.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(apply), checkpoint, schema, every)
+    return apply
 
 
 def late_quarantine_stream(
     spark: SparkSession,
+    family: Family,
     base_path: str,
+    static: Sources,
     store: TableStore,
     quarantine: str,
-    live: str,
+    table: str,
     checkpoint: str,
+    window: RunWindow,
     every: str | None = None,
 ) -> StreamRun:
-    """Route base rows that arrive after their month closed to a quarantine table.
+    """Route base rows that arrive after their month closed to a quarantine table, and merge the others.
 
     A row is late when ``load_ts`` is on or after the first instant of the
     month after its snapshot day; rows whose day is NULL or not a date go to
-    the quarantine too.  On-time rows are appended to ``live``, which feeds
-    the regular merge.
+    the quarantine too.  On-time rows are merged into the history ``table`` as
+    ``history_upsert_stream`` does.
     """
     stream = read_stream(spark, base_path)
-    mes = month_of(try_compact_date("fecha_datos"))
-    tagged = stream.withColumn("MES", mes)
+    month = month_of(try_compact_date("fecha_datos"))
     closed = F.add_months("MES", 1).cast("timestamp_ntz")
     late = F.col("MES").isNull() | F.coalesce(F.col("load_ts") >= closed, F.lit(False))
     schema = StructType(list(stream.schema.fields) + [StructField("MES", DateType(), True)])
     store.create_if_absent(quarantine, schema)
-    store.create_if_absent(live, schema)
+    merge = history_merger(family, stream.schema, static, store, table, checkpoint, window)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("__late", late).persist()
+        marker = _marker(store, quarantine, checkpoint)
+        tagged = batch.withColumn("MES", month).withColumn("__late", late).persist()
         try:
-            for table, keep in ((quarantine, F.col("__late")), (live, ~F.col("__late"))):
-                if not _applied(store, table, table, batch_id):
-                    store.append(table, batch.where(keep).drop("__late"), markers={_marker(table): batch_id})
+            if not _applied(store, quarantine, marker, batch_id):
+                store.append(quarantine, tagged.where("__late").drop("__late"), markers={marker: batch_id})
+            merge(tagged.where("NOT __late").select(*batch.columns), batch_id)
         finally:
-            batch.unpersist()
+            tagged.unpersist()
 
-    return _run(tagged.writeStream.foreachBatch(apply), checkpoint, schema, every)
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint, schema, every)

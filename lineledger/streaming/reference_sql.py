@@ -5,8 +5,13 @@ job of the same meaning returns, whatever the batch boundaries were.
 """
 
 from lineledger.plans.reports_sql import ROUTER_ACTIVITY_MONTHLY_SQL
-from lineledger.plans.snapshot import LATEST_PER_MONTH_SQL, SNAPSHOT_GMM_SQL
-from lineledger.plans.staging import DECODERS_GMM_SQL, DECODERS_KRTV_SQL, ROUTERS_GMM_SQL
+from lineledger.plans.stored_sql import (
+    DECODERS_GMM_SQL,
+    DECODERS_KRTV_SQL,
+    LATEST_PER_MONTH_SQL,
+    ROUTERS_GMM_SQL,
+    SNAPSHOT_GMM_SQL,
+)
 
 STREAM_ROUTERS_GMM_SQL = ROUTERS_GMM_SQL
 

@@ -9,6 +9,12 @@ import os
 import duckdb
 import pandas as pd
 
+from lineledger import queries as Q
+from lineledger.config import GMM, KRTV, RunWindow
+from lineledger.plans.snapshot import monthly_snapshot
+from lineledger.sources import Sources
+
+_STORED: dict[str, dict] = {}
 SOURCE_TABLES = ("customer_base", "services", "router_gmm", "router_krtv", "tv_gmm", "tv_krtv")
 
 
@@ -25,6 +31,21 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_with_stored(spark, source_dir: str) -> duckdb.DuckDBPyConnection:
+    """Views of the source tables, and tables with what the staging and snapshot jobs store."""
+    con = duck(source_dir)
+    seed = RunWindow(Q.SCENARIO.start, Q.BACKFILL_DATE)
+    names = ("routers_gmm", "decoders_gmm", "decoders_krtv", "service_routers_gmm", "service_routers_krtv")
+    stored = {n: getattr(Q, n) for n in (*names, "latest_per_month", "snapshot_gmm", "snapshot_krtv")}
+    for fam in (GMM, KRTV):
+        stored[f"snapshot_{fam.name.lower()}_seed"] = lambda s, d, fam=fam: monthly_snapshot(fam, Sources(s, d), seed)
+    if source_dir not in _STORED:
+        _STORED[source_dir] = {n: job(spark, source_dir).toArrow() for n, job in stored.items()}
+    for name, rows in _STORED[source_dir].items():
+        con.register(name, rows)
+    return con
+
+
 def _cell(v) -> str:
     if v is None:
         return "<NA>"

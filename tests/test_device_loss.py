@@ -1,6 +1,9 @@
 """The device-loss model: held-out AUC recomputed by brute force, and better than chance."""
 
+import datetime as dt
+
 from lineledger import queries as Q
+from lineledger.plans.device_loss import line_months
 from tests.helpers import data_dir
 
 
@@ -24,3 +27,15 @@ def test_heldout_auc_is_reported_faithfully_and_beats_chance(spark):
     assert keys.count() == keys.distinct().count()
     assert out.where("SPLIT = 'score' AND LABEL IS NOT NULL").count() == 0
     assert out.where("P_LOSS < 0 OR P_LOSS > 1").count() == 0
+
+
+def test_only_lines_that_stay_can_lose_a_device(spark):
+    line = "FAMILY string, PK string, MES date, brand_ds string, customer_id string, PROVISIONING_CODE string, tariff_ds string, fecha_datos long"
+    sep, octo = dt.date(2024, 9, 1), dt.date(2024, 10, 1)
+    row = lambda pk, month: ("GMM", pk, month, "YOIGO", pk, f"code-{pk}", "fibra", month.year * 10000 + month.month * 100 + 5)
+    lines = spark.createDataFrame([row("stays", sep), row("stays", octo), row("loses", sep), row("loses", octo), row("leaves", sep)], line)
+    seen = [("stays", sep), ("stays", octo), ("loses", sep), ("leaves", sep)]
+    routers = spark.createDataFrame([("GMM", f"CODE-{pk}", day) for pk, day in seen], "FAMILY string, provcode_id string, data_day_dt date")
+    tv = spark.createDataFrame([], "FAMILY string, customer_id string, brand_ds string, data_day_dt date")
+    labels = {r.PK: r.label for r in line_months(lines, lines, tv, routers).where(f"MES = '{sep}'").collect()}
+    assert labels == {"stays": 0.0, "loses": 1.0, "leaves": None}

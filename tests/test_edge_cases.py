@@ -247,3 +247,31 @@ def test_republishing_changed_months_equals_a_full_union(spark):
     full = store.read("gmm_history").unionByName(store.read("krtv_history"))
     assert rows(unified, "PK", "MES", "tariff_ds") == rows(full, "PK", "MES", "tariff_ds")
     assert unified.count() == 4
+
+
+def test_the_published_table_follows_every_change(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="edge-"))
+    both = lambda: rows(store.read("gmm_history").unionByName(store.read("krtv_history")), "PK", "MES", "tariff_ds")
+    published = lambda df: rows(df, "PK", "MES", "tariff_ds")
+    first = B.sources(spark, [B.base(20241005), B.base(20241205), B.base(20241205, brand="VIRGIN")])
+    H.refresh_all((GMM, KRTV), first, store, W, mode="backfill")
+    # A run of one family keeps the rows of the other.
+    assert published(H.refresh_all((GMM,), first, store, W)) == both()
+    assert published(H.refresh_all((GMM,), first, store, W, mode="backfill")) == both()
+    # Months that a reload or a delete changed are published by the next run.
+    H.FamilyRun(GMM, B.sources(spark, [B.base(20241006, tariff="new")]), store, W).reload(dt.date(2024, 10, 1), dt.date(2024, 10, 31))
+    unified = published(H.refresh_all((KRTV,), first, store, W))
+    assert unified == both() and any(r[2] == "new" for r in unified)
+    H.delete_period(store, "gmm_history", dt.date(2024, 10, 1), dt.date(2024, 10, 31))
+    assert published(H.publish(store)) == both()
+
+
+def test_a_commit_between_read_and_write_is_not_overwritten(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="edge-"))
+    src = B.sources(spark, [B.base(20241205)])
+    H.FamilyRun(GMM, src, store, W).run("backfill")
+    version = store.version("gmm_history")
+    history = store.read("gmm_history")
+    store.append("gmm_history", history)
+    with pytest.raises(StoreError):
+        store.rewrite_partitions("gmm_history", history, ["2024-12-01"], read_version=version)

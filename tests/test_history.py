@@ -4,7 +4,7 @@ import pytest
 
 from lineledger import queries as Q
 from lineledger.plans import history_sql as S
-from tests.helpers import assert_same, data_dir, duck
+from tests.helpers import assert_same, data_dir, duck_with_stored
 
 CASES = [
     ("ensure_history", S.ENSURE_HISTORY_SQL),
@@ -27,12 +27,5 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_history_matches_reference_sql(spark, scale, name, sql):
     src = data_dir(scale)
-    expected = duck(src).sql(sql).df()
+    expected = duck_with_stored(spark, src).sql(sql).df()
     assert_same(getattr(Q, name)(spark, src), expected)
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_daily_replay_matches_closed_form(spark, scale):
-    src = data_dir(scale)
-    expected = duck(src).sql(S.DAILY_REPLAY_HISTORY_SQL).df()
-    assert_same(Q.daily_replay_history(spark, src), expected)

@@ -4,7 +4,7 @@ import pytest
 
 from lineledger import queries as Q
 from lineledger.plans import reports_sql as S
-from tests.helpers import assert_same, data_dir, duck
+from tests.helpers import assert_same, data_dir, duck_with_stored
 
 CASES = [
     ("device_coverage_monthly", S.DEVICE_COVERAGE_MONTHLY_SQL),
@@ -36,7 +36,6 @@ CASES = [
     ("family_snapshots_combined", S.FAMILY_SNAPSHOTS_COMBINED_SQL),
     ("current_month_slice", S.CURRENT_MONTH_SLICE_SQL),
     ("load_audit", S.LOAD_AUDIT_SQL),
-    ("router_model_swaps", S.ROUTER_MODEL_SWAPS_SQL),
     ("history_partition_sizes", S.HISTORY_PARTITION_SIZES_SQL),
 ]
 
@@ -45,7 +44,7 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_reference_sql(spark, scale, name, sql):
     src = data_dir(scale)
-    expected = duck(src).sql(sql).df()
+    expected = duck_with_stored(spark, src).sql(sql).df()
     assert_same(getattr(Q, name)(spark, src), expected)
 
 
@@ -56,7 +55,7 @@ def _exact(con, sql):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_distinct_counts_within_two_percent(spark, scale):
     src = data_dir(scale)
-    con = duck(src)
+    con = duck_with_stored(spark, src)
     exact = _exact(
         con,
         f"""WITH {S._QUALIFYING} SELECT FAMILY, brand_ds, MES, count(DISTINCT PK) FROM QB GROUP BY ALL""",
@@ -81,7 +80,7 @@ def test_approx_distinct_counts_within_two_percent(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_quantiles_are_observed_values_of_the_right_rank(spark, scale):
     src = data_dir(scale)
-    rows = duck(src).sql(
+    rows = duck_with_stored(spark, src).sql(
         f"""WITH {S._SIGHTINGS}
         SELECT FAMILY, CAST(date_trunc('month', data_day_dt) AS DATE) AS MES, provcode_id,
                count(DISTINCT data_day_dt) AS DAYS
@@ -105,7 +104,7 @@ def test_approx_quantiles_are_observed_values_of_the_right_rank(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_top_router_model_shares(spark, scale):
     src = data_dir(scale)
-    rows = duck(src).sql(
+    rows = duck_with_stored(spark, src).sql(
         f"""WITH {S._SIGHTINGS}, C AS (SELECT model, count(*) AS n FROM RS
             WHERE data_day_dt >= DATE '2024-09-01' AND model IS NOT NULL GROUP BY model)
             SELECT model, n * 1.0 / (SELECT sum(n) FROM C) FROM C"""

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from lineledger import queries as Q
 from lineledger.config import GMM
-from lineledger.sources import TableStore
+from lineledger.plans.snapshot import latest_per_month
+from lineledger.sources import Sources, TableStore
 from lineledger.streaming import base_latest_stream, late_quarantine_stream, routers_stream
 from lineledger.streaming import reference_sql as S
-from tests.helpers import assert_same, data_dir, duck
+from tests.helpers import assert_same, data_dir, duck_with_stored
 
 CASES = [
     ("stream_routers_gmm", S.STREAM_ROUTERS_GMM_SQL),
@@ -27,7 +28,7 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_stream_matches_reference_sql(spark, scale, name, sql):
     src = data_dir(scale)
-    expected = duck(src).sql(sql).df()
+    expected = duck_with_stored(spark, src).sql(sql).df()
     assert_same(getattr(Q, name)(spark, src), expected)
 
 
@@ -68,12 +69,14 @@ def test_restarted_streams_neither_lose_nor_repeat_rows(spark):
     for upto in (1, 2, 3, 3):
         _feed(incoming, pieces, upto)
         base_latest_stream(spark, GMM, incoming, store, "latest", cp_latest, Q.SCENARIO)
-        late_quarantine_stream(spark, incoming, store, "quarantine", "live", cp_late)
-    con = duck(src)
+        late_quarantine_stream(spark, GMM, incoming, Sources(spark, src), store, "quarantine", "history", cp_late, Q.SCENARIO)
+    con = duck_with_stored(spark, src)
     assert_same(store.read("latest"), con.sql(S.STREAM_BASE_LATEST_SQL).df())
     assert_same(store.read("quarantine"), con.sql(S.STREAM_LATE_QUARANTINE_SQL).df())
-    total = spark.read.parquet(f"{src}/customer_base.parquet").count()
-    assert store.read("quarantine").count() + store.read("live").count() == total
+    # The history holds the lines of the on-time rows and nothing of the late ones.
+    on_time = spark.read.parquet(f"{src}/customer_base.parquet").exceptAll(store.read("quarantine").drop("MES"))
+    expected = latest_per_month(GMM, on_time, Q.SCENARIO).select("PK", "MES", "fecha_datos")
+    assert_same(store.read("history").select("PK", "MES", "fecha_datos"), expected.toPandas())
 
 
 def test_restarted_dedup_stream(spark):
@@ -86,23 +89,30 @@ def test_restarted_dedup_stream(spark):
     for upto in (1, 3, 3):
         _feed(incoming, pieces, upto)
         run = routers_stream(spark, GMM, incoming, sink, cp, Q.SCENARIO)
-    assert_same(spark.read.schema(run.schema).parquet(sink), duck(src).sql(S.STREAM_ROUTERS_GMM_SQL).df())
+    assert_same(spark.read.schema(run.schema).parquet(sink), duck_with_stored(spark, src).sql(S.STREAM_ROUTERS_GMM_SQL).df())
 
 
-def test_a_replayed_batch_is_skipped(spark):
-    # The quarantine already records batch 0 as applied (as after a crash
-    # between its commit and the stream's own checkpoint); replaying batch 0
-    # must not add its rows a second time.
+def test_a_replayed_batch_adds_nothing_and_a_new_checkpoint_skips_nothing(spark):
     src = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="stream-test-")
     store = TableStore(spark, os.path.join(work, "store"))
-    base = spark.read.parquet(f"{src}/customer_base.parquet")
-    schema = base.withColumn("MES", F.lit(None).cast("date")).schema
-    store.create_if_absent("quarantine", schema)
-    store.append("quarantine", spark.createDataFrame([], schema), markers={"stream:quarantine": 0})
-    late_quarantine_stream(spark, f"{src}/customer_base.parquet", store, "quarantine", "live", os.path.join(work, "cp"))
-    assert store.read("quarantine").count() == 0
-    assert store.read("live").count() > 0
+    path, checkpoint = f"{src}/customer_base.parquet", os.path.join(work, "cp")
+    route = lambda cp: late_quarantine_stream(spark, GMM, path, Sources(spark, src), store, "late", "history", cp, Q.SCENARIO)
+    route(checkpoint)
+    late, lines = store.read("late").count(), store.read("history").count()
+    # As after a crash between the table's commit and the stream's own: batch 0 runs again.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    route(checkpoint)
+    assert (store.read("late").count(), store.read("history").count()) == (late, lines)
+
+    # A second stream with a checkpoint of its own brings other rows to the same table.
+    base = spark.read.parquet(path)
+    for part in (0, 1):
+        half = os.path.join(work, f"half-{part}")
+        base.where(F.pmod(F.xxhash64("service_id", "fecha_datos"), F.lit(2)) == part).write.parquet(half)
+        base_latest_stream(spark, GMM, half, store, "latest", os.path.join(work, f"cp-{part}"), Q.SCENARIO)
+    assert store.read("latest").count() == Q.latest_per_month(spark, src).count()
 
 
 def test_continuous_trigger_keeps_running_until_stopped(spark):
@@ -118,4 +128,4 @@ def test_continuous_trigger_keeps_running_until_stopped(spark):
     finally:
         run.query.stop()
     got = spark.read.schema(run.schema).parquet(os.path.join(work, "sink"))
-    assert_same(got, duck(src).sql(S.STREAM_ROUTERS_GMM_SQL).df())
+    assert_same(got, duck_with_stored(spark, src).sql(S.STREAM_ROUTERS_GMM_SQL).df())
