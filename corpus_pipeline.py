@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    return docs.select("doc_id", "source", bpe.round_trip(F.col("text"), vocabulary()).alias("r")).select("doc_id", "source", "r.*")
+    return bpe.round_trip(docs, ["doc_id", "source"], "text", vocabulary())
 
 
 STAGES = [

@@ -21,10 +21,13 @@ from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 # Python's str.split also splits at these four, which are no white space in Unicode.
 _CONTROL = re.compile("[\x1c-\x1f]")
@@ -172,17 +175,26 @@ class WordEncoder:
             yield b"".join(map(self.piece_ids.__getitem__, pieces)), " ".join(map(self.piece_text.__getitem__, pieces))
 
 
-def round_trip(text: Column, definition: str, rows_at_once: int = 2048) -> Column:
-    """Struct of ``ids`` (array of int), ``decoded`` (their text); a null text counts as empty."""
+def round_trip(docs: DataFrame, keep: list[str], text_col: str, definition: str, rows_at_once: int = 1024) -> DataFrame:
+    """The columns ``keep`` of every row, with ``ids`` (array of int) and ``decoded`` (their text).
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(definition)
-        for texts in batches:
-            found = list(_encoded(encoder, texts, rows_at_once))
-            yield pd.DataFrame({"ids": [memoryview(ids).cast("I").tolist() for ids, _ in found], "decoded": [d for _, d in found]})
+    A null text counts as empty.  Results leave in small batches, since ids take more room than the text.
+    """
+    fields = [StructField(c, docs.schema[c].dataType) for c in keep]
+    schema = StructType([*fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
 
-    return run(text)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(definition)
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows_at_once):
+                part = batch.slice(start, rows_at_once)
+                *kept, texts = part.columns
+                ids, decoded = zip(*encoder.encode_batch([t or "" for t in texts.to_pylist()]))
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+                yield pa.RecordBatch.from_arrays([*kept, lists, pa.array(decoded, pa.string())], names=[f.name for f in schema])
+
+    return docs.select(*keep, F.col(text_col).alias("__text")).mapInArrow(run, schema)
 
 
 def digests(text: Column, definition: str, rows_at_once: int = 2048) -> Column:

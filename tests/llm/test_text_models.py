@@ -36,11 +36,11 @@ def test_bpe_equals_the_library(spark):
     theirs = Tokenizer.from_file(path)
     texts = ["", None, "Hello's World 12345 ½", "ΑΣ İstanbul ǅ", "a<|endoftext|>b <|END", "é 한글 👩‍👩‍👧", "a" * 999, "x\x1cy\x85z", "\x00 '' 'RE"]
     with open(path, encoding="utf-8") as file:
-        docs = spark.createDataFrame([(t,) for t in texts], "text string")
-        found = docs.select("text", bpe.round_trip(F.col("text"), file.read()).alias("r")).collect()
+        docs = spark.createDataFrame([(t, None) for t in texts], "text string, ids long")
+        found = bpe.round_trip(docs, ["text"], "text", file.read(), rows_at_once=2).collect()
     for row in found:
         ids = theirs.encode(row.text or "", add_special_tokens=False).ids
-        assert (list(row.r.ids), row.r.decoded) == (ids, theirs.decode(ids, skip_special_tokens=False))
+        assert (row.ids, row.decoded) == (ids, theirs.decode(ids, skip_special_tokens=False))
 
 
 def test_fingerprints_estimate_generalised_jaccard():
