@@ -423,3 +423,14 @@ def history_partition_sizes(histories: DataFrame) -> DataFrame:
         F.countDistinct("PK").alias("LINES"),
         F.count(F.when(F.col("PK").isNull(), 1)).alias("NULL_PK_ROWS"),
     )
+
+
+def unified_by_family_month(unified: DataFrame, histories: DataFrame, brands: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Rows per family and month of the published table and of the families' own histories.
+
+    The published table has no family column, so ``brands`` tells whose a row is.
+    """
+    family = F.coalesce(*[F.when(F.col("brand_ds").isin(*names), F.lit(name)) for name, names in brands.items()])
+    published = unified.select(family.alias("FAMILY"), "MES", F.lit(1).alias("u"), F.lit(0).alias("h"))
+    own = histories.select("FAMILY", "MES", F.lit(0).alias("u"), F.lit(1).alias("h"))
+    return published.unionByName(own).groupBy("FAMILY", "MES").agg(F.sum("u").alias("UNIFIED_ROWS"), F.sum("h").alias("HISTORY_ROWS"))

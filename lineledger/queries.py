@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineledger import streaming as ST
-from lineledger.config import GMM, KRTV, Family, RunWindow
+from lineledger.config import GMM, GMM_BRANDS, KRTV, KRTV_BRANDS, Family, RunWindow
 from lineledger.operators import load_audit as audit_rows
 from lineledger.operators import stack_by_name
 from lineledger.plans import approx as A
@@ -199,6 +199,16 @@ def daily_refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.refresh_all((GMM, KRTV), src, store, SCENARIO)
 
 
+def unified_history_by_family_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per family and month of the published table and of both histories, after a scheduled run."""
+    store = fresh_store(spark)
+    src = _sources(spark, source_dir)
+    H.run_families((GMM, KRTV), src, store, SCENARIO.with_run_date(BACKFILL_DATE), mode="backfill")
+    unified = H.refresh_all((GMM, KRTV), src, store, SCENARIO)
+    stored = R.labelled([(f.name, store.read(H.table_names(f)["history"])) for f in (GMM, KRTV)])
+    return R.unified_by_family_month(unified, stored, {"GMM": GMM_BRANDS, "KRTV": KRTV_BRANDS})
+
+
 def unified_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both backfilled histories published as one stacked table."""
     store = fresh_store(spark)

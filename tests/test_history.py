@@ -29,3 +29,9 @@ def test_history_matches_reference_sql(spark, scale, name, sql):
     src = data_dir(scale)
     expected = duck_with_stored(spark, src).sql(sql).df()
     assert_same(getattr(Q, name)(spark, src), expected)
+
+
+def test_published_rows_equal_each_history(spark):
+    found = Q.unified_history_by_family_month(spark, data_dir("sf0.001")).collect()
+    assert {r.FAMILY for r in found} == {"GMM", "KRTV"}
+    assert all(r.UNIFIED_ROWS == r.HISTORY_ROWS > 0 for r in found)
