@@ -14,13 +14,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineledger.llm.common import stored, text_key
+
 SHINGLE_WORDS = 5
 SLOTS = 64
 _ROWS = 4096
@@ -97,52 +101,68 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.mean(a == b))
 
 
-def with_neighbour(docs: DataFrame, compare: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, id_col: str, text_col: str, blocks: int) -> DataFrame:
+def with_neighbour(docs: DataFrame, compare: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, id_col: str, text_col: str) -> DataFrame:
     """Runs ``compare`` over (id, text, next text), where next means descending id, and the first after the last.
 
-    Ids are cut into ``blocks`` ranges of about equal size.  Each range is sorted and read
-    as a stream, so only two texts are held at once.  The first document of a range is also sent to the
-    range before it, as the neighbour of that range's last one.  A null id ranks below all others; rows with
-    equal ids stand in order of text.
+    Spark sorts the documents into ranges, as many as their size asks for, and each range is read
+    as a stream, so only two texts are held at once.  The last document of a range has its neighbour in the
+    next range: such documents, one for each range, are stored with the results and compared afterwards.
+    A null id ranks below all others; rows with equal ids stand in order of a hash of their text.
+    ``schema`` begins with the id.
     """
-    rank = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), rank.alias("rank"))
-    cuts = rows.agg(F.percentile_approx("rank", [i / blocks for i in range(1, blocks)], 10 * blocks).alias("cuts")).first()["cuts"] if blocks > 1 else []
-    cuts = sorted({*(cuts or [])})
-    block = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("rank"))) if cuts else F.lit(0)
-    rows = rows.withColumn("block", block)
-    heads = [tuple(r) for r in rows.groupBy("block").agg(F.max("rank")).orderBy(F.desc("block")).collect()]
-    # Each range needs the first document of the next lower one; the lowest needs the highest of all.
-    needed = [(rank, heads[i - 1][0]) for i, (_, rank) in enumerate(heads)]
-    wanted = docs.sparkSession.createDataFrame(needed or [(0, 0)], "head long, for int")
-    ends = rows.where(F.col("rank").isin([r for r, _ in needed])).join(F.broadcast(wanted), F.col("rank") == F.col("head"))
-    stream = rows.withColumn("end", F.lit(False)).unionByName(ends.select("id", "text", "rank", F.col("for").alias("block"), F.lit(True).alias("end")))
-    dealt = stream.repartition(blocks, "block").sortWithinPartitions("block", "end", F.desc("rank"), "text").select("id", "text", "block", "end")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [c.strip().split(" ")[0] for c in schema.split(",")]
+    # Ids travel as text: pandas would turn a column of whole numbers with nulls into floats.
+    rows = docs.select(
+        F.col(id_col).cast("long").cast("string").alias("id"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("rank"),
+        text_key(F.col(text_col)).alias("body"),
+    )
+    order = [F.desc("rank"), F.asc("body")]
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
+    names = [c.strip().split(" ")[0] for c in schema.split(",")]
+    ends = ["part", "first_text", "last_text"]
+
+    def number(id_: str | None) -> int | None:
+        return None if id_ is None else int(id_)
+
+    def frames(rows: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+        while found := list(islice(rows, 1000)):
+            yield pd.DataFrame(found, columns=names, dtype=object)
+
+    def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = last = None
 
         def pairs() -> Iterator[tuple]:
-            waiting = None
+            nonlocal first, last
             for batch in batches:
-                for row in zip(batch["id"], batch["text"], batch["block"], batch["end"]):
-                    if waiting is not None and waiting[2] == row[2] and not waiting[3]:
-                        yield (None if pd.isna(waiting[0]) else int(waiting[0])), waiting[1], row[1]
-                    waiting = row
-
-        found = []
-        for row in compare(pairs()):
-            found.append(row)
-            if len(found) == 1000:
-                yield pd.DataFrame(found, columns=names)
-                found = []
-        if found:
-            yield pd.DataFrame(found, columns=names)
-
-    return dealt.mapInPandas(run, schema)
-
-
-def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", blocks: int = 64, slots: int = SLOTS) -> DataFrame:
+                for row in zip(batch["id"], batch["text"]):
+                    if last is None:
+                        first = row
+                    else:
+                        yield number(last[0]), last[1], row[1]
+                    last = row
+
+        for frame in frames(compare(pairs())):
+            yield frame.reindex(columns=names + ends).astype(object)
+        if last is not None:
+            end = {names[0]: number(last[0]), "part": TaskContext.get().partitionId(), "first_text": first[1], "last_text": last[1]}
+            yield pd.DataFrame([end], columns=names + ends, dtype=object)
+
+    def between(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = ((number(i), text, after) for b in batches for i, text, after in zip(b["id"], b["last_text"], b["next_text"]))
+        return frames(compare(pairs))
+
+    found = stored(ranges.mapInPandas(within, f"{schema}, part int, first_text string, last_text string"))
+    last = found.where("part IS NOT NULL").select(F.col(names[0]).cast("string").alias("id"), *ends)
+    parts = Window.partitionBy(F.lit(1))
+    following = F.coalesce(F.lead("part").over(parts.orderBy("part")), F.min("part").over(parts))
+    heads = last.select(F.col("part").alias("following"), F.col("first_text").alias("next_text"))
+    met = last.join(last.select("part", following.alias("following")), "part").join(heads, "following")
+    rest = met.select("id", "last_text", "next_text").mapInPandas(between, schema)
+    return found.where("part IS NULL").select(*names).unionByName(rest)
+
+
+def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
     """Fingerprints of each text and of an edited version, with their likeness, to see how well edits are caught.
 
     The edit replaces the last half of a text (rounded down, in code points) by as much of the
@@ -166,4 +186,4 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             )
 
     schema = "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return with_neighbour(docs, compare, schema, id_col, text_col, blocks)
+    return with_neighbour(docs, compare, schema, id_col, text_col)

@@ -1,9 +1,11 @@
 """Language ID, BPE, fingerprints and licence notices on small made-up texts."""
 
+import hashlib
 import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -55,14 +57,23 @@ def test_fingerprints_estimate_generalised_jaccard():
 
 
 def test_edited_documents(spark):
-    texts = {5: "one two three four five six seven eight", 3: "éé", 9: None, 1: "one two three four five six seven eight"}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = {r.id: r for r in compare_edits(docs, blocks=3).collect()}
+    same = "one two three four five six seven eight"
+    texts = {5: same, 3: "éé", 9: None, 1: same, 2**60 + 1: "x y", None: "last"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = {r.id: r for r in compare_edits(docs).collect()}
     assert {k: r.n_chars for k, r in found.items()} == {k: len(t or "") for k, t in texts.items()}
     assert found[5].fingerprint == found[1].fingerprint and found[9].near_edited == 1.0 and found[9].near_next == 0.0
     assert compare_edits(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [1, 2, 500])
+def test_every_document_meets_the_next_one(spark, rows):
+    texts = [f"{n} " * (n % 7 + 1) for n in range(rows)]
+    found = {r.id: r.edited_sha256 for r in compare_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    edited = [t[: len(t) - len(t) // 2] + texts[n - 1][: len(t) // 2] for n, t in enumerate(texts)]
+    assert found == {n: hashlib.sha256(t.encode()).hexdigest() for n, t in enumerate(edited)}
+
+
 def test_licence_places(spark):
     rows = [("CC-BY is cc by; All rights reserved.",), (None,), ("Licensed under the Apache License, Version 2.0",), ("cc all rights by",)]
     docs = spark.createDataFrame(rows, "text string")
