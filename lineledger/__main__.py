@@ -5,9 +5,11 @@
     python -m lineledger reload   --sources DIR --store DIR --family GMM --from D --to D
     python -m lineledger rebuild  --sources DIR --store DIR --family GMM
     python -m lineledger replay   --sources DIR --store DIR --family GMM --from D --to D
+    python -m lineledger close    --sources DIR --store DIR
     python -m lineledger check    --sources DIR
 
-``--base`` may name the customer-base shards separately (a glob or folder).
+``--database DB`` reads the sources as tables of a catalog database instead of a folder, and
+``--publish NAME`` also gives the unified history that table name.  ``--base`` may name the customer-base shards separately (a glob or folder).
 The run date defaults to today and is resolved once for every family.
 """
 
@@ -32,8 +34,10 @@ def _date(text: str) -> dt.date:
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="lineledger", description=__doc__.split("\n")[0])
-    p.add_argument("command", choices=["refresh", "backfill", "reload", "rebuild", "replay", "delete", "check"])
-    p.add_argument("--sources", required=True, help="folder holding <table>.parquet sources")
+    p.add_argument("command", choices=["refresh", "backfill", "reload", "rebuild", "replay", "delete", "close", "check"])
+    where = p.add_mutually_exclusive_group(required=True)
+    where.add_argument("--sources", help="folder holding <table>.parquet sources")
+    where.add_argument("--database", help="catalog database whose tables are the sources")
     p.add_argument("--base", help="customer-base shards (glob or folder), if not under --sources")
     p.add_argument("--store", help="folder of the staged tables and histories")
     p.add_argument("--family", choices=sorted(FAMILIES), action="append", help="default: every family")
@@ -41,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--run-date", type=_date, default=None)
     p.add_argument("--from", dest="lo", type=_date)
     p.add_argument("--to", dest="hi", type=_date)
+    p.add_argument("--publish", metavar="NAME", help="table name under which other tools read the unified history")
     p.add_argument("--no-checks", action="store_true", help="skip the source checks before writing")
     return p
 
@@ -49,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"lineledger-{args.command}")).getOrCreate()
     overrides = {"customer_base": args.base} if args.base else {}
-    sources = Sources(spark, args.sources, overrides)
+    sources = Sources(spark, args.sources, overrides, f"{args.database}." if args.database else None)
     window = RunWindow(args.start, args.run_date or dt.date.today())
     families = [FAMILIES[f] for f in (args.family or sorted(FAMILIES))]
 
@@ -68,9 +73,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "backfill":
         H.refresh_all(families, sources, store, window, mode="backfill")
     elif args.command == "rebuild":
-        for fam in families:
-            H.FamilyRun(fam, sources, store, window).rebuild()
-        H.publish(store)
+        H.rebuild_all(families, sources, store, window)
+    elif args.command == "close":
+        H.close_month(families, sources, store, window)
     elif args.command in ("reload", "replay", "delete"):
         if args.lo is None or args.hi is None:
             print("--from and --to are required", file=sys.stderr)
@@ -83,6 +88,8 @@ def main(argv: list[str] | None = None) -> int:
             else:
                 H.replay_daily(fam, sources, store, window.start, args.lo, args.hi)
         H.publish(store)
+    if args.publish:
+        store.export(H.UNIFIED, args.publish)
     return 0
 
 

@@ -1,22 +1,16 @@
 """Reusable DataFrame operators: each takes and returns DataFrames."""
 
 from lineledger.operators.relational import (
-    append_typed_nulls,
     distinct_rows,
     first_per_key,
-    left_join_case_insensitive,
-    order_spec,
     stack_by_name,
 )
 from lineledger.operators.merge import MergeConflict, upsert
 from lineledger.operators.audit import load_audit
 
 __all__ = [
-    "append_typed_nulls",
     "distinct_rows",
     "first_per_key",
-    "left_join_case_insensitive",
-    "order_spec",
     "stack_by_name",
     "MergeConflict",
     "upsert",

@@ -1,4 +1,4 @@
-"""Relational building blocks: distinct, top-1 per key, joins, padding, union."""
+"""Relational building blocks: distinct, top-1 per key, union."""
 
 from __future__ import annotations
 
@@ -36,13 +36,6 @@ def _has_map(t) -> bool:
     return False
 
 
-def order_spec(descending: Sequence[str] = (), ascending: Sequence[str] = ()) -> list[Column]:
-    """A total order: listed columns descending first, then ascending, NULLs last."""
-    return [F.col(c).desc_nulls_last() for c in descending] + [
-        F.col(c).asc_nulls_last() for c in ascending
-    ]
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key under ``order`` (ROW_NUMBER() = 1).
 
@@ -58,28 +51,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[C
     )
 
 
-def left_join_case_insensitive(
-    left: DataFrame,
-    right: DataFrame,
-    pairs: Sequence[tuple[Column, Column]],
-) -> DataFrame:
-    """Left outer equi-join on upper-cased key pairs; NULL keys never match.
-
-    ``UPPER`` keeps the condition an equi-join, so Spark still plans a hash or
-    sort-merge join instead of a nested loop.
-    """
-    cond = None
-    for lcol, rcol in pairs:
-        term = F.upper(lcol) == F.upper(rcol)
-        cond = term if cond is None else cond & term
-    return left.join(right, cond, "left")
-
-
-def append_typed_nulls(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Append NULL columns of the given Spark SQL types, so schemas line up."""
-    return df.select("*", *[F.lit(None).cast(t).alias(n) for n, t in columns])
-
-
 def stack_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """UNION ALL that binds columns by name and refuses any schema mismatch.
 

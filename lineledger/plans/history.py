@@ -295,6 +295,25 @@ def refresh_all(
     return publish(store)
 
 
+def close_month(families: Sequence[Family], sources: Sources, store: TableStore, window: RunWindow) -> DataFrame:
+    """The first run of a month: reload the month before in full, load the new one, then publish.
+
+    A daily refresh keeps the base columns of rows it has already merged, so late base
+    rows of the closed month only reach the history here.
+    """
+    closed = month_start(window.current_month - dt.timedelta(days=1))
+    with ThreadPoolExecutor(max_workers=len(families)) as pool:
+        list(pool.map(lambda family: FamilyRun(family, sources, store, window).reload(closed, window.current_month), families))
+    return publish(store)
+
+
+def rebuild_all(families: Sequence[Family], sources: Sources, store: TableStore, window: RunWindow) -> DataFrame:
+    """Drop and recreate the histories from the current base columns, backfill them, then publish."""
+    with ThreadPoolExecutor(max_workers=len(families)) as pool:
+        list(pool.map(lambda family: FamilyRun(family, sources, store, window).rebuild(), families))
+    return publish(store)
+
+
 def compare_histories(a: DataFrame, b: DataFrame) -> DataFrame:
     """Per non-NULL (PK, MES): 'only_history', 'only_backfill' or 'differs'.
 

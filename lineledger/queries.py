@@ -22,13 +22,14 @@ from lineledger.operators import load_audit as audit_rows
 from lineledger.operators import stack_by_name
 from lineledger.plans import approx as A
 from lineledger.plans import device_loss as DL
+from lineledger.plans import equipment as E
 from lineledger.plans import groups as G
 from lineledger.plans import history as H
 from lineledger.plans import quality
 from lineledger.plans import reports as R
 from lineledger.plans import snapshot as snap
 from lineledger.plans import staging
-from lineledger.sources import Sources, TableStore, workspace_root
+from lineledger.sources import SOURCE_TABLES, Sources, TableStore, workspace_root
 from lineledger.sources.store import new_commit_id
 
 SCENARIO = RunWindow(start=dt.date(2024, 9, 1), run_date=dt.date(2024, 12, 18))
@@ -259,6 +260,33 @@ def daily_replay_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def month_close_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The run of 2025-01-03: December reloaded in full, January loaded, and the unified table published by name.
+
+    Sources are read as named tables.  Before, both histories and the published table are as the run of 2024-12-18 left them.
+    """
+    run = new_commit_id().replace("-", "_")
+    views = [f"raw_{run}_{name}" for name in SOURCE_TABLES]
+    for name, view in zip(SOURCE_TABLES, views):
+        spark.read.parquet(f"{source_dir}/{name}.parquet").createOrReplaceTempView(view)
+    src, store, published = Sources(spark, catalog=f"raw_{run}_"), fresh_store(spark), f"unified_history_{run}"
+    H.refresh_all((GMM, KRTV), src, store, SCENARIO, mode="backfill")
+    store.export(H.UNIFIED, published)
+    H.close_month((GMM, KRTV), src, store, SCENARIO.with_run_date(dt.date(2025, 1, 3)))
+    store.export(H.UNIFIED, published)
+    for view in views:
+        spark.catalog.dropTempView(view)
+    return spark.table(published)
+
+
+def rebuild_for_new_shard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both histories recreated from all base shards, the later of which brings a column, and published again."""
+    src, store = _sources(spark, source_dir), fresh_store(spark)
+    H.run_families((GMM, KRTV), src, store, SCENARIO, mode="backfill")
+    shards = src.table("customer_base").unionByName(spark.read.parquet(f"{source_dir}/base_shard_2025.parquet"), allowMissingColumns=True)
+    return H.rebuild_all((GMM, KRTV), src.with_table("customer_base", shards), store, SCENARIO.with_run_date(dt.date(2025, 2, 10)))
+
+
 def history_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """(PK, MES) pairs where the refreshed history differs from a fresh backfill."""
     refreshed = daily_refresh_gmm(spark, source_dir)
@@ -393,6 +421,24 @@ def history_partition_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.history_partition_sizes(stored)
 
 
+def base_services_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines found in the customer base, in the fixed services, or in both, per family, brand and month."""
+    src = _sources(spark, source_dir)
+    return E.base_services_reconciliation(src.table("customer_base"), src.table("services"), SCENARIO)
+
+
+def device_history_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Router and decoder last seen up to each line's snapshot day, per line and month."""
+    src = _sources(spark, source_dir)
+    return R.labelled([(f.name, E.device_history_as_of(f, src, SCENARIO)) for f in (GMM, KRTV)])
+
+
+def routers_to_recover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routers still seen after their fixed service ended and not in use again."""
+    src = _sources(spark, source_dir)
+    return R.labelled([(f.name, E.routers_to_recover(f, src, SCENARIO.start)) for f in (GMM, KRTV)])
+
+
 def _sightings(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return R.router_sightings(src.table("router_gmm"), src.table("router_krtv"))

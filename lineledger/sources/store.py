@@ -253,9 +253,28 @@ class TableStore:
         )
         return df.select(*schema.fieldNames())
 
-    def export(self, name: str, view: str) -> None:
-        """Publish the current rows as the Spark table ``view``, readable by any tool under its name."""
-        self.read(name).write.mode("overwrite").format("parquet").saveAsTable(view)
+    def export(self, name: str, table: str) -> None:
+        """Publish the current rows as the Spark table ``table``, readable by any tool under its name.
+
+        The rows go to a new folder, and then the table's location is switched to it.  Earlier
+        folders stay, so running readers finish.  A table of that name that was not published from
+        here is an error.
+        """
+        rows = self.read(name)
+        home = f"{self.table_path(name)}/_published"
+        folder = f"{home}/{new_commit_id()}"
+        rows.write.parquet(folder)
+        if self.spark.catalog.tableExists(table):
+            details = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+            if not details.get("Location", "").rsplit("/", 1)[0].endswith(home.split(":", 1)[-1]):
+                raise StoreError(f"{table} exists and was not published from {name}")
+            if self.spark.table(table).schema.simpleString() == rows.schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+                self.spark.catalog.refreshTable(table)
+                return
+            # The table is external: this forgets its old columns and keeps all files.
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, path=folder, source="parquet", schema=rows.schema)
 
     def unreferenced(self, name: str) -> list[str]:
         """Commit folders that no longer belong to the current version."""

@@ -31,7 +31,8 @@ class Sources:
 
     ``location`` is a folder holding ``<name>.parquet`` datasets; ``overrides``
     maps a table name to other paths (for example every monthly shard of the
-    customer base) or to a ready DataFrame.
+    customer base) or to a ready DataFrame.  With ``catalog``, tables are read by
+    name instead: ``catalog`` is what stands before ``<name>``, such as ``raw.``.
     """
 
     def __init__(
@@ -39,8 +40,10 @@ class Sources:
         spark: SparkSession,
         location: str | None = None,
         overrides: dict[str, str | Sequence[str] | DataFrame] | None = None,
+        catalog: str | None = None,
     ) -> None:
         self.spark = spark
+        self.catalog = catalog
         self.location = location.rstrip("/") if location else None
         self.overrides = dict(overrides or {})
         self._read: dict[str, DataFrame] = {}
@@ -57,6 +60,8 @@ class Sources:
             return given
         if given is not None:
             return read_shards(self.spark, given)
+        if self.catalog is not None:
+            return self.spark.table(f"{self.catalog}{name}")
         if self.location is None:
             raise KeyError(f"no location given for source table {name!r}")
         path = f"{self.location}/{name}.parquet"
@@ -66,4 +71,4 @@ class Sources:
 
     def with_table(self, name: str, df: DataFrame) -> "Sources":
         """A copy whose ``name`` resolves to ``df``."""
-        return Sources(self.spark, self.location, {**self.overrides, name: df})
+        return Sources(self.spark, self.location, {**self.overrides, name: df}, self.catalog)
