@@ -7,6 +7,7 @@ from lineledger.functions.columns import (
     integer_text,
     line_key,
     month_of,
+    nulls_last_key,
     strict_long,
     try_compact_date,
     upper_key,
@@ -19,6 +20,7 @@ __all__ = [
     "integer_text",
     "line_key",
     "month_of",
+    "nulls_last_key",
     "strict_long",
     "try_compact_date",
     "upper_key",

@@ -77,3 +77,11 @@ def integer_text(c: Column | str) -> Column:
     """True when the text is an optionally signed integer that fits 64 bits."""
     col = _col(c)
     return col.rlike(INTEGER_PATTERN) & col.try_cast("long").isNotNull()
+
+
+def nulls_last_key(columns: list[Column]) -> Column:
+    """A struct whose natural order is ascending with NULLs last; column i is its field ``v<i>``."""
+    fields = []
+    for i, c in enumerate(columns):
+        fields += [c.isNull().alias(f"n{i}"), c.alias(f"v{i}")]
+    return F.struct(*fields)

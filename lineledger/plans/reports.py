@@ -110,10 +110,8 @@ def lines_lost_router(snapshot: DataFrame, router_raw: DataFrame, first: dt.date
     A line has a router in a month when an active sighting that month carries
     its provisioning code, compared case-insensitively.
     """
-    lines = (
-        snapshot.where(F.col("PK").isNotNull() & F.col("PROVISIONING_CODE").isNotNull())
-        .select("PK", "MES", "PROVISIONING_CODE", upper_key("PROVISIONING_CODE").alias("code"))
-        .distinct()
+    lines = snapshot.where(F.col("PK").isNotNull() & F.col("PROVISIONING_CODE").isNotNull()).select(
+        "PK", "MES", "PROVISIONING_CODE", upper_key("PROVISIONING_CODE").alias("code")
     )
     seen = (
         router_raw.where((F.col("active_router_lg") == F.lit(True)) & F.col("provcode_id").isNotNull())
@@ -121,18 +119,12 @@ def lines_lost_router(snapshot: DataFrame, router_raw: DataFrame, first: dt.date
         .distinct()
         .withColumn("has_router", F.lit(True))
     )
-    flagged = lines.join(seen, ["code", "MES"], "left").groupBy("PK", "MES").agg(
-        F.max(F.coalesce("has_router", F.lit(False))).alias("has_router")
-    )
-    prev = flagged.select(
-        "PK", F.add_months("MES", 1).alias("MES"), F.col("has_router").alias("had_router")
-    )
-    now = flagged.join(prev, ["PK", "MES"], "inner").where(
-        F.col("had_router") & ~F.col("has_router") & F.col("MES").between(F.lit(first), F.lit(last))
-    )
-    return now.join(lines.select("PK", "MES", "PROVISIONING_CODE"), ["PK", "MES"], "inner").select(
-        "PK", "MES", "PROVISIONING_CODE"
-    )
+    # A snapshot has one row per line and month, so the row before is the month before, if the line was there.
+    before = F.lag(F.struct("MES", "has_router")).over(Window.partitionBy("PK").orderBy("MES"))
+    flagged = lines.join(seen, ["code", "MES"], "left").withColumn("before", before)
+    had_router = F.col("before.has_router") & (F.col("before.MES") == F.add_months("MES", -1))
+    lost = had_router & F.col("has_router").isNull() & F.col("MES").between(F.lit(first), F.lit(last))
+    return flagged.where(lost).select("PK", "MES", "PROVISIONING_CODE")
 
 
 def lines_lost_decoder(

@@ -21,7 +21,7 @@ def _formatted(df) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["snapshot_gmm", "snapshot_krtv", "device_coverage_monthly", "line_month_movements", "lines_lost_router",
+    ["family_snapshots_combined", "device_coverage_monthly", "line_month_movements", "lines_lost_router",
      "services_without_router", "tariff_changes", "top_router_models"],
 )
 def test_no_python_udf_and_no_cartesian(spark, name):
@@ -31,7 +31,7 @@ def test_no_python_udf_and_no_cartesian(spark, name):
 
 
 def test_snapshot_pushes_day_range_and_prunes_columns(spark):
-    text = _formatted(Q.snapshot_gmm(spark, data_dir("sf0.001")))
+    text = _formatted(Q.snapshot_for(spark, data_dir("sf0.001"), "GMM"))
     assert "GreaterThanOrEqual(fecha_datos,20240901)" in text
     assert "LessThanOrEqual(fecha_datos,20241218)" in text
     assert "EqualTo(billing_type,POSTPAID)" in text
