@@ -1,9 +1,8 @@
 """Hot keys: one customer, one line, one phone and one code each hold a large share of the rows.
 
 The tables are the small sample tables with a third of the rows rewritten
-onto made-up hot identifiers.  Results must stay exact: the snapshots and
-staging tables equal the reference SQL over the same skewed tables, and the
-service groups equal a brute-force union-find.
+onto made-up hot identifiers.  Results must stay exact: they equal SQL over the
+same skewed tables, and the service groups equal a brute-force union-find.
 """
 
 import os
@@ -13,7 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineledger import queries as Q
+from lineledger.config import GMM, KRTV
+from lineledger.plans import equipment_sql as ES
 from lineledger.plans import snapshot, staging
+from lineledger.sources import Sources
 from tests.helpers import SOURCE_TABLES, assert_same, data_dir, duck
 from tests.test_groups import _brute_force
 
@@ -23,6 +25,12 @@ HOT_LINE = ("HOT-LINE", "999", "600000000")
 HOT_PHONE = "611111111"
 HOT_CODE = "HOTPC"
 
+DATED_JOBS = [
+    ("base_services_reconciliation", ES.BASE_SERVICES_RECONCILIATION_SQL),
+    ("device_history_as_of", ES.DEVICE_HISTORY_AS_OF_SQL),
+    ("routers_to_recover", ES.ROUTERS_TO_RECOVER_SQL),
+]
+
 
 def _bucket(*cols):
     return F.pmod(F.xxhash64(*cols), F.lit(9))
@@ -79,20 +87,30 @@ def test_the_skew_is_real(skewed):
     assert hot * 5 >= total
 
 
-@pytest.mark.parametrize(
-    "name,sql",
-    [
-        ("snapshot_gmm", snapshot.SNAPSHOT_GMM_SQL),
-        ("snapshot_krtv", snapshot.SNAPSHOT_KRTV_SQL),
-        ("latest_per_month", snapshot.LATEST_PER_MONTH_SQL),
-        ("service_routers_gmm", staging.SERVICE_ROUTERS_GMM_SQL),
-        ("service_routers_krtv", staging.SERVICE_ROUTERS_KRTV_SQL),
-    ],
-)
+@pytest.mark.parametrize("name,sql", DATED_JOBS, ids=[c[0] for c in DATED_JOBS])
 def test_hot_keys_keep_exact_results(spark, skewed, name, sql):
     assert_same(getattr(Q, name)(spark, skewed), duck(skewed).sql(sql).df())
 
 
+@pytest.mark.parametrize("family", [GMM, KRTV], ids=["GMM", "KRTV"])
+def test_hot_keys_keep_every_line_and_service(spark, skewed, family):
+    src = Sources(spark, skewed)
+    matched = staging.service_routers(family, src, Q.SCENARIO)
+    found = snapshot.monthly_snapshot(family, src, Q.SCENARIO)
+    assert_same(found, snapshot.monthly_snapshot(family, src, Q.SCENARIO, service_router_table=matched).toPandas())
+    lines = duck(skewed).sql(f"SELECT pk AS PK, mes AS MES, strftime(snapshot_day, '%Y%m%d') AS day FROM ({ES._LINES}) WHERE fam = '{family.name}'").df()
+    assert_same(found.where("PK IS NOT NULL").selectExpr("PK", "MES", "string(fecha_datos) AS day"), lines)
+    brands = f"AND brand_ds IN {family.brands}" if family.filter_service_brands else ""
+    met = duck(skewed).sql(
+        f"""WITH r AS (SELECT * FROM ({ES._ROUTERS}) WHERE fam = '{family.name}' AND day >= '2024-09-01')
+            SELECT DISTINCT service_id AS s, upper(fix_access.provisioning_code) AS p, r.code AS c, r.model AS m
+            FROM services LEFT JOIN r ON r.code = upper(fix_access.provisioning_code) AND ('{family.name}' = 'GMM' OR r.access = upper(fix_access.iua))
+            WHERE service_type = 'FIX' AND kpi = 'eop' AND period >= '2024-09-01' {brands}"""
+    ).df()
+    columns = ("SERVICE_ID_SEMANTIC AS s", "upper(PROVISIONING_CODE) AS p", "upper(PROVCODE_ID_ROUTER) AS c", "ROUTER_MODEL_ID AS m")
+    assert_same(matched.selectExpr(*columns).distinct(), met)
+
+
 def test_hot_phone_and_code_groups(spark, skewed):
     rows = duck(skewed).sql(
         """SELECT service_id, phone_nm, brand_ds, fix_access.provisioning_code FROM services
