@@ -4,6 +4,10 @@ For each language a raw-content zstandard dictionary is made of labelled texts.
 compressed with every dictionary and takes the language of the smallest result.  Where
 the two smallest results are nearly equal, the text is rejected.
 
+A dictionary saves a limited number of bytes each time it is used.  Long texts are
+therefore compressed in pieces, each with the dictionary afresh, so that the margin
+between languages does not shrink with the text's length.
+
 Texts are reduced to lower-case letters and single spaces first, so that markup,
 numbers and upper case do not hide the language.
 """
@@ -19,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+PIECE = 16384  # bytes compressed at a time
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -84,7 +89,8 @@ def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0
             if not any(map(str.isalpha, plain)):
                 return UNKNOWN, 0.0, False
             data = plain.encode()
-            sizes = sorted((len(c.compress(data)), lang) for lang, c in compressors.items())
+            pieces = [data[at : at + PIECE] for at in range(0, len(data), PIECE)]
+            sizes = sorted((sum(len(c.compress(x)) for x in pieces), lang) for lang, c in compressors.items())
             if len(sizes) < 2:
                 return sizes[0][1] if sizes else UNKNOWN, float(len(sizes)), True
             score = 1 - sizes[0][0] / sizes[1][0]

@@ -33,6 +33,15 @@ def test_languages_are_told_apart_and_rejected_without_margin(spark):
     assert language.learn(docs.limit(0), "text", "lang", F.col("doc_id")) == {}
 
 
+def test_very_long_texts_keep_their_margin(spark):
+    rng = random.Random(3)
+    rows = [(n, sentences(rng, lang, 60), lang) for n, lang in enumerate(sorted(WORDS) * 30)]
+    learned = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "text", "lang", F.col("doc_id"))
+    long = spark.createDataFrame([(lang, sentences(rng, lang, 400_000)) for lang in sorted(WORDS)], "lang string, text string")
+    found = long.select("lang", language.identify(F.col("text"), learned).alias("p")).collect()
+    assert [(r.p.lang, r.p.accepted) for r in found] == [(r.lang, True) for r in found]
+
+
 def test_bpe_equals_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     theirs = Tokenizer.from_file(path)
