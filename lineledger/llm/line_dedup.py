@@ -7,10 +7,13 @@ on).  Such a class is an interval of the suffix array whose longest common prefi
 is at least 2^k lines.  A class is named after its first suffix in corpus order, so
 every other member is a later copy and no global sort is needed.
 
-A window of 1, 2, 4, ... lines counts when it holds at least ``min_words`` words.
-All lines of its later copies go; overlapping windows join into the maximal
-repeated run.  Windows of ``min_words`` lines always count (an empty line weighs
-one word), so doubling ends there.  The first copy of every line stays.
+A run of any other length is the pair (class at its start, class that ends with its
+last line), where the two overlap.
+
+A run counts when it holds at least ``min_words`` words.  All lines of its later copies
+go; overlapping runs join into the maximal repeated run.  Runs of ``min_words`` lines
+always count (an empty line weighs one word), so longer ones are made of them and
+need no test of their own.  The first copy of every line stays.
 
 Only lines that repeat somewhere enter the passes, as (document, line number,
 class); the text is shuffled once, to cut the lines out.  Everything is made of
@@ -20,7 +23,7 @@ shuffle, so a line that fills a third of the corpus is no burden.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineledger.llm.common import stored, text_key
@@ -34,43 +37,60 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ).select(
         F.struct("id", "body", "n").alias("at"),
         F.struct(F.xxhash64("line"), F.xxhash64(F.lit("line"), F.col("line"))).alias("class"),
-        F.greatest(F.lit(1), F.size(F.split(F.trim("line"), r"\s+"))).alias("words"),
+        F.lit(1).alias("width"),
+        F.array(F.greatest(F.lit(1), F.size(F.split(F.trim("line"), r"\s+")))).alias("words"),
     )
-    suffixes = stored(_named(lines, ["class"]))
-    later = [_later_copies(suffixes, 1, min_words)]
+    runs = stored(_named(lines, ["class"]))
+    gone = _later_copies(runs, min_words)
     width = 1
     while width < min_words:
-        document = Window.partitionBy("at.id", "at.body").orderBy("at.n").rangeBetween(width, width)
-        doubled = suffixes.select(
-            "at",
-            F.col("class").alias("head"),
-            F.max("class").over(document).alias("tail"),
-            (F.col("words") + F.max("words").over(document)).alias("words"),
-        ).where(F.col("tail").isNotNull())
-        suffixes = stored(_named(doubled, ["head", "tail"]))
+        lengths = range(width + 1, min(2 * width, min_words) + 1)
+        document = Window.partitionBy("at.id", "at.body").orderBy("at.n")
+        tails = [F.max(F.struct("class", "words")).over(document.rangeBetween(n - width, n - width)).alias(f"tail{n}") for n in lengths]
+        suffixes = runs.where(F.col("width") == width).select("at", F.col("class").alias("head"), "words", *tails)
+        longer = F.array_compact(F.array(*[_extended(width, n, min_words) for n in lengths]))
+        made = suffixes.select("at", "head", F.explode(longer).alias("run"))
+        runs = stored(_named(made.select("at", "head", "run.*"), ["width", "head", "tail"]))
+        gone = gone.unionByName(_later_copies(runs, min_words))
         width *= 2
-        later.append(_later_copies(suffixes, width, min_words))
-    gone = later[0]
-    for more in later[1:]:
-        gone = gone.unionByName(more)
     return gone.groupBy("id", "body").agg(F.sort_array(F.collect_set("n")).alias("gone"))
 
 
-def _named(suffixes: DataFrame, key: list[str]) -> DataFrame:
-    """Suffixes whose ``key`` occurs at two places or more, with ``class`` = the first of these places."""
+def _extended(width: int, longer: int, min_words: int) -> Column:
+    """The run of ``longer`` lines made of a suffix of ``width`` lines and its ``tail``, or null.
+
+    ``words`` holds the words of its first line, its first two lines and so on.  Runs that
+    only serve to delete are left out where they are too short, or where the runs without
+    their first and without their last line both count and so cover them.
+    """
+    ahead = longer - width
+    tail = F.col(f"tail{longer}")
+    before = F.col("words")[ahead - 1]
+    total = before + tail["words"][width - 1]
+    words = F.concat(F.slice("words", 1, ahead), F.transform(tail["words"], lambda n: n + before))
+    needed = tail.isNotNull()
+    if longer < 2 * width:
+        without_last = before + tail["words"][width - 2]
+        without_first = total - F.col("words")[0]
+        needed &= (total >= min_words) & (F.least(without_first, without_last) < min_words)
+    return F.when(needed, F.struct(F.lit(longer).alias("width"), tail["class"].alias("tail"), words.alias("words")))
+
+
+def _named(runs: DataFrame, key: list[str]) -> DataFrame:
+    """Runs whose ``key`` occurs at two places or more, with ``class`` = the first of these places."""
     classes = (
-        suffixes.groupBy(*key)
+        runs.groupBy(*key)
         .agg(F.min("at").alias("first"), F.max("at").alias("last"))
         .where(F.col("first") != F.col("last"))
         .drop("last")
     )
-    return suffixes.join(classes, key).select("at", F.col("first").alias("class"), "words")
+    return runs.join(classes, key).select("at", F.col("first").alias("class"), "width", "words")
 
 
-def _later_copies(suffixes: DataFrame, width: int, min_words: int) -> DataFrame:
-    copies = suffixes.where((F.col("at") != F.col("class")) & (F.col("words") >= min_words))
+def _later_copies(runs: DataFrame, min_words: int) -> DataFrame:
+    copies = runs.where((F.col("at") != F.col("class")) & (F.element_at("words", -1) >= min_words))
     first = F.col("at.n")
-    return copies.select("at.id", "at.body", F.explode(F.sequence(first, first + (width - 1))).alias("n")).distinct()
+    return copies.select("at.id", "at.body", F.explode(F.sequence(first, first + F.col("width") - 1)).alias("n")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 10) -> DataFrame:

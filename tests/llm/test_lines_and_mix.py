@@ -11,11 +11,10 @@ from lineledger.llm.sharding import assign_shards
 
 
 def brute_force(texts, min_words):
-    """Lines covered by a window of 1, 2, 4, ... lines with enough words that also starts earlier."""
+    """Lines covered by a window of any number of lines with enough words that also starts earlier."""
     lines = [t.split("\n") for t in texts]
     gone = [set() for _ in texts]
-    width = 1
-    while width < 2 * min_words:
+    for width in range(1, max(map(len, lines)) + 1):
         seen = set()
         for d, own in enumerate(lines):
             for i in range(len(own) - width + 1):
@@ -23,7 +22,6 @@ def brute_force(texts, min_words):
                 if window in seen and sum(max(1, len(x.split())) for x in window) >= min_words:
                     gone[d].update(range(i, i + width))
                 seen.add(window)
-        width *= 2
     return ["\n".join(x for i, x in enumerate(own) if i not in gone[d]) for d, own in enumerate(lines)]
 
 
@@ -37,6 +35,16 @@ def test_line_dedup_matches_brute_force(spark):
     assert got == dict(enumerate(brute_force(texts, 6)))
 
 
+def test_runs_of_any_number_of_lines_go(spark):
+    menu = "\n".join(f"item{n}" for n in range(15))
+    three = "one two three four\nfive six seven eight\nnine ten eleven twelve"
+    titled = "Title\nA subtitle\n" + "word " * 30
+    texts = [f"{place} start\n{run}\n{place} end" for run in (menu, three, titled) for place in ("first", "second")]
+    docs = spark.createDataFrame([(n, f"{n} {t} {n}") for n, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == {n: f"{n} {t} {n}" if n % 2 == 0 else f"{n} second start\nsecond end {n}" for n, t in enumerate(texts)}
+
+
 def test_line_dedup_keeps_nulls_and_repeated_rows(spark):
     long = "a line of text that has more than ten words in it today"
     rows = [(1, None), (None, long), (2, long), (2, long)]
