@@ -1,10 +1,11 @@
 """Finds licence notices with a positional index of rare words.
 
-Templates are short notices with a label.  Their words are ranked by how rare they are
-in the corpus (inverse document frequency, counted over all documents).  A file is
-searched only for each template's rarest words; the positions at which these stand
-must agree on one start of the template.  There the mandatory key phrase must stand
-word for word, and the share of all template words in their places is the score.
+Templates are short notices with a label, taken from licence texts, file headers and
+identifiers.  Each has a mandatory key phrase.  Words are ranked by how rare they are in
+the corpus (inverse document frequency, counted over all documents), and a file is searched
+only for the rarest word of each key phrase.  As the phrase must stand word for word,
+this finds every place where a notice can be, however its other words are put.  The
+share of all template words in their places is the score.
 """
 
 from __future__ import annotations
@@ -42,16 +43,63 @@ PHRASES = (
     Template("gpl", "general public license", "general public license", base=True),
     Template("reserved", "all rights reserved", "all rights reserved", base=True),
 )
-#: Usual one-line notices.
+#: Usual notices: sentences of licence texts, headers of source files, and identifiers.  A key phrase tells its licence from all others.
 NOTICES = (
+    Template("0bsd", "with or without fee is hereby granted the software is provided as is", "fee is hereby granted the software is provided"),
+    Template("agpl", "under the terms of the gnu affero general public license", "gnu affero general public license"),
+    Template("agpl", "spdx license identifier agpl", "license identifier agpl"),
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
+    Template("apache-2.0", "licensed under the apache license 2 0", "apache license 2 0"),
+    Template("apache-2.0", "licensed under the apache 2 0 license", "apache 2 0 license"),
+    Template("apache-2.0", "spdx license identifier apache 2 0", "license identifier apache 2 0"),
     Template("bsd", "redistribution and use in source and binary forms", "source and binary forms"),
+    Template("bsd", "licensed under the bsd license", "bsd license"),
+    Template("bsd", "licensed under the bsd 2 clause license", "bsd 2 clause"),
+    Template("bsd", "licensed under the bsd 3 clause license", "bsd 3 clause"),
+    Template("bsl-1.0", "distributed under the boost software license version 1 0", "boost software license"),
     Template("cc-by-4.0", "licensed under cc by 4 0", "cc by 4"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc"),
-    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa"),
+    Template("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
+    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4"),
+    Template("cc-by-nc-4.0", "licensed under a creative commons attribution noncommercial 4 0 international license", "commons attribution noncommercial 4 0"),
+    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4"),
+    Template("cc-by-sa-4.0", "licensed under a creative commons attribution sharealike 4 0 international license", "commons attribution sharealike 4 0"),
+    Template("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
+    Template("epl", "spdx license identifier epl", "license identifier epl"),
+    Template("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    Template(
+        "gpl-2.0",
+        "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license",
+        "gnu general public license as published by the free software foundation either version 2",
+    ),
+    Template("gpl-2.0", "spdx license identifier gpl 2 0", "license identifier gpl 2 0"),
     Template("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    Template(
+        "gpl-3.0",
+        "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license",
+        "gnu general public license as published by the free software foundation either version 3",
+    ),
+    Template("gpl-3.0", "spdx license identifier gpl 3 0", "license identifier gpl 3 0"),
+    Template(
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that",
+        "distribute this software for any purpose with or without fee is hereby granted provided that",
+    ),
+    Template("isc", "licensed under the isc license", "isc license"),
+    Template("isc", "spdx license identifier isc", "license identifier isc"),
+    Template("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
+    Template("lgpl", "under the terms of the gnu library general public license", "gnu library general public license"),
+    Template("lgpl", "spdx license identifier lgpl", "license identifier lgpl"),
     Template("mit", "released under the mit license", "mit license"),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license", "mozilla public license"),
+    Template(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+    ),
+    Template("mit", "spdx license identifier mit", "license identifier mit"),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license", "subject to the terms of the mozilla public license"),
+    Template("mpl-2.0", "licensed under the mozilla public license version 2 0", "mozilla public license version 2 0"),
+    Template("mpl-2.0", "spdx license identifier mpl 2 0", "license identifier mpl 2 0"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 )
 
 
@@ -73,17 +121,18 @@ def document_frequency(docs: DataFrame, text_col: str, templates: Sequence[Templ
 
 
 class LicenceIndex:
-    """Postings of the templates' rarest words: word -> (template, position in its notice)."""
+    """Postings of the key phrases' rarest words: word -> (template, position in its notice)."""
 
-    def __init__(self, templates: Sequence[Template], documents: int, frequency: dict[str, int], rare: int = 2) -> None:
-        self.templates = [(t, file_words(t.notice), file_words(t.key)) for t in templates]
+    def __init__(self, templates: Sequence[Template], documents: int, frequency: dict[str, int]) -> None:
+        self.templates: list[tuple[Template, list[bytes], list[bytes], int]] = []
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
-        self.others: list[list[tuple[int, bytes]]] = []
-        for n, (_, words, _) in enumerate(self.templates):
-            idf = lambda i: math.log((1 + documents) / (1 + frequency.get(words[i].decode(), 0)))
-            first, *more = sorted(range(len(words)), key=lambda i: (-idf(i), i))[:rare]
-            self.postings.setdefault(words[first], []).append((n, first))
-            self.others.append([(i - first, words[i]) for i in more])
+        for n, template in enumerate(templates):
+            notice, key = file_words(template.notice), file_words(template.key)
+            key_at = next(i for i in range(len(notice)) if notice[i : i + len(key)] == key)
+            idf = [math.log((1 + documents) / (1 + frequency.get(w.decode(), 0))) for w in key]
+            rarest = idf.index(max(idf))
+            self.templates.append((template, notice, key, key_at))
+            self.postings.setdefault(key[rarest], []).append((n, key_at + rarest))
         self.lookup = frozenset(self.postings)
 
     def scan(self, words: list[bytes]) -> list[tuple[Template, int, float]]:
@@ -94,12 +143,9 @@ class LicenceIndex:
             for _ in range(words.count(rare)):
                 at = words.index(rare, at + 1)
                 for n, offset in self.postings[rare]:
-                    if any(not 0 <= at + i < len(words) or words[at + i] != w for i, w in self.others[n]):
-                        continue
-                    template, notice, key = self.templates[n]
+                    template, notice, key, key_at = self.templates[n]
                     start = at - offset
-                    key_at = start + next(i for i in range(len(notice)) if notice[i : i + len(key)] == key)
-                    if key_at < 0 or words[key_at : key_at + len(key)] != key:
+                    if start + key_at < 0 or words[start + key_at : start + key_at + len(key)] != key:
                         continue
                     same = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice))
                     found.append((template, max(0, start), same / len(notice)))

@@ -94,3 +94,24 @@ def test_licence_places(spark):
         (8, 0, None, None, "", "apache-2.0", 1.0),
         (4, 0, None, None, "", "", 0.0),
     ]
+
+
+def test_licence_texts_and_headers():
+    notices = {
+        "Licensed under the MIT License": "mit",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the "Software")': "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": "",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1": "gpl,lgpl",
+        "it under the terms of the GNU Affero General Public License as published by": "agpl,gpl",
+        "the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License": "gpl,gpl-3.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+        "are made available under the terms of the Eclipse Public License v2.0": "epl",
+        "Shared under CC BY-NC-SA 4.0": "cc-by",
+        "Available under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "subject to the Mozilla Public License Version 1.1": "",
+    }
+    # Word counts of a corpus in which only two notices are common.
+    index = licences.LicenceIndex(licences.PHRASES + licences.NOTICES, 10000, {"mit": 1202, "license": 199, "released": 63, "the": 5875})
+    found = {text: ",".join(sorted({t.label for t, _, _ in index.scan(licences.file_words(text))})) for text in notices}
+    assert found == notices
