@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineledger.llm import bpe, fingerprints, hamming_search, language, licences, line_dedup, mixing, sharding, simhash, windows
+from lineledger.llm import bpe, fingerprints, hamming_search, language, licences, line_dedup, mixing, passages, sharding, simhash, windows
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,4 +93,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without windows of 400 bytes that occur twice."""
-    return windows.drop_repeated_windows(_documents(spark, folder)).drop("kept").withColumnRenamed("id", "doc_id")
+    found = windows.drop_repeated_windows(_documents(spark, folder))
+    # A cut can fall between the bytes of one character; what is left of it shows as a replacement character.
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256", text.alias("text"))
+
+
+def documents_without_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one holds."""
+    return passages.drop_repeated_passages(_documents(spark, folder)).withColumnsRenamed({"id": "doc_id", "kept": "text"})

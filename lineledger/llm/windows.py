@@ -61,7 +61,7 @@ class Hashes:
         return x ^ (x >> np.uint64(32))
 
 
-def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
+def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     padded = np.full(-(-len(x) // width) * width, _LAST, dtype=np.uint64)
     padded[: len(x)] = x
     blocks = padded.reshape(-1, width)
@@ -83,7 +83,7 @@ def anchored_runs(data: bytes, window: int = WINDOW, gram: int = GRAM) -> Iterat
         grams = hashes.of(places, places + gram)
         # The place in the low bits lets the first of equal grams win, and tells where it is.
         low = np.uint64(PIECE - 1)
-        anchor = (_sliding_minimum((grams & ~low) | places.astype(np.uint64), window - gram + 1) & low).astype(np.int64)
+        anchor = (sliding_minimum((grams & ~low) | places.astype(np.uint64), window - gram + 1) & low).astype(np.int64)
         start = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
         end = np.r_[start[1:], len(anchor)]
         offset = anchor[start] - start
