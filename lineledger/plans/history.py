@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -307,6 +307,20 @@ def close_month(families: Sequence[Family], sources: Sources, store: TableStore,
     return publish(store)
 
 
+def add_brands(family: Family, brands: Sequence[str], sources: Sources, store: TableStore, window: RunWindow) -> None:
+    """Add the lines of ``brands``, which the family's list left out, to every month of its history.
+
+    Rows already stored stay as they are.  A line that a month holds already is not added again; lines with a
+    NULL key can't be told apart and are added on every call.
+    """
+    name = table_names(family)["history"]
+    version = store.version(name)
+    missing = monthly_snapshot(replace(family, brands=tuple(brands)), sources, window)
+    history = store.read(name)
+    known = history.where(F.col("PK").isNotNull() & F.col("brand_ds").isin(*brands)).select(*HISTORY_KEY).distinct()
+    store.append(name, missing.join(known, list(HISTORY_KEY), "left_anti"), read_version=version)
+
+
 def rebuild_all(families: Sequence[Family], sources: Sources, store: TableStore, window: RunWindow) -> DataFrame:
     """Drop and recreate the histories from the current base columns, backfill them, then publish."""
     with ThreadPoolExecutor(max_workers=len(families)) as pool:

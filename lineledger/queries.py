@@ -21,6 +21,7 @@ from lineledger.config import GMM, GMM_BRANDS, KRTV, KRTV_BRANDS, Family, RunWin
 from lineledger.operators import load_audit as audit_rows
 from lineledger.operators import stack_by_name
 from lineledger.plans import approx as A
+from lineledger.plans import daily_load as D
 from lineledger.plans import device_loss as DL
 from lineledger.plans import equipment as E
 from lineledger.plans import groups as G
@@ -287,6 +288,25 @@ def rebuild_for_new_shard(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.rebuild_all((GMM, KRTV), src.with_table("customer_base", shards), store, SCENARIO.with_run_date(dt.date(2025, 2, 10)))
 
 
+def daily_load_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the load of 2024-12-18 adds to or replaces in both stored snapshots, late rows included."""
+    src, store = _sources(spark, source_dir), fresh_store(spark)
+    day = dt.datetime.combine(SCENARIO.run_date, dt.time())
+    changes = []
+    for family in (GMM, KRTV):
+        D.start_snapshot(family, src, store, SCENARIO, day)
+        changes.append((family.name, D.take_in_load(family, src, store, SCENARIO, day + dt.timedelta(days=1))))
+    return R.labelled(changes)
+
+
+def missed_brand_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The unified table after the lines of a brand that the GMM list misspells were added to every month."""
+    src, store = _sources(spark, source_dir), fresh_store(spark)
+    H.run_families((GMM, KRTV), src, store, SCENARIO, mode="backfill")
+    H.add_brands(GMM, ("PEPEPHONE",), src, store, SCENARIO)
+    return H.publish(store)
+
+
 def history_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """(PK, MES) pairs where the refreshed history differs from a fresh backfill."""
     refreshed = daily_refresh_gmm(spark, source_dir)

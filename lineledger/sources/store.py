@@ -329,9 +329,14 @@ class TableStore:
             None if entry is None else entry["version"],
         )
 
-    def append(self, name: str, df: DataFrame, markers: dict | None = None) -> None:
-        """Add the rows of ``df`` to an existing table in one commit."""
+    def append(self, name: str, df: DataFrame, markers: dict | None = None, read_version: int | None = None) -> None:
+        """Add the rows of ``df`` to an existing table in one commit.
+
+        With ``read_version``, the write fails if the table has changed since that version was read.
+        """
         entry = self._live(name)
+        if read_version is not None and entry["version"] != read_version:
+            raise StoreError(f"table {name!r} changed after version {read_version} was read")
         self.check_columns(name, df)
         schema = StructType.fromJson(json.loads(entry["schema"]))
         df = df.select(*schema.fieldNames())
