@@ -26,6 +26,8 @@ from lineledger.plans import device_loss as DL
 from lineledger.plans import equipment as E
 from lineledger.plans import groups as G
 from lineledger.plans import history as H
+from lineledger.plans import lifetimes as L
+from lineledger.plans import near_codes as N
 from lineledger.plans import quality
 from lineledger.plans import reports as R
 from lineledger.plans import snapshot as snap
@@ -567,6 +569,41 @@ def approx_top_router_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def approx_line_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated lines kept, new and lost between any two months, from stored summaries of each month."""
+    store = fresh_store(spark)
+    store.replace("line_summaries", A.line_summaries(_qualifying(spark, source_dir)))
+    return A.line_overlap(store.read("line_summaries"))
+
+
+def line_history_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods without a change in both backfilled histories, per line."""
+    store = fresh_store(spark)
+    H.run_families((GMM, KRTV), _sources(spark, source_dir), store, SCENARIO, mode="backfill")
+    return L.line_history_periods(R.labelled([(f.name, store.read(H.table_names(f)["history"])) for f in (GMM, KRTV)]))
+
+
+def device_swap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services whose router changed between two months, and whether a work order documents it."""
+    read = lambda name: spark.read.parquet(f"{source_dir}/{name}.parquet")
+    return L.device_swap_audit(read("port_readings"), read("swap_orders"))
+
+
+def device_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated share of routers and decoders still in use after each number of months, per model."""
+    src = _sources(spark, source_dir)
+    seen = L.device_sightings(*(src.table(t) for t in ("router_gmm", "router_krtv", "tv_gmm", "tv_krtv")))
+    return L.device_survival(seen, SCENARIO.start, dt.date(2024, 12, 31))
+
+
+def near_code_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services and routers without a match whose codes differ by one character."""
+    src = _sources(spark, source_dir)
+    services = staging.fixed_services(GMM, src, SCENARIO).select("service_id", "customer_id", F.upper("fix_access.provisioning_code").alias("code"))
+    seen = stack_by_name([staging.routers(f, src, SCENARIO).select("CUSTOMER_ID", "PROVCODE_ID") for f in (GMM, KRTV)])
+    return N.near_code_matches(services, seen.select(F.col("CUSTOMER_ID").alias("customer_id"), F.upper("PROVCODE_ID").alias("code")))
+
+
 # -- streaming ---------------------------------------------------------------
 
 
