@@ -78,7 +78,8 @@ def _extended(width: int, longer: int, min_words: int) -> Column:
 
 def _named(runs: DataFrame, key: list[str]) -> DataFrame:
     """Runs whose ``key`` occurs at two places or more, with ``class`` = the first of these places."""
-    classes = (
+    # Stored first: Spark can then split the rows of a frequent class, which it can't where the join follows the aggregate.
+    classes = stored(
         runs.groupBy(*key)
         .agg(F.min("at").alias("first"), F.max("at").alias("last"))
         .where(F.col("first") != F.col("last"))

@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     group has no other.  Texts without words have fingerprint 0 and are linked like any other.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle, distance)
-    components = groups.groupBy("group").agg(F.min("id").alias("component"))
+    # Stored first, so that Spark can split a large group in the join.
+    components = stored(groups.groupBy("group").agg(F.min("id").alias("component")))
     named = groups.join(components, "group")
     return named.select("id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component")
 
