@@ -6,7 +6,8 @@ from lineledger.operators.relational import (
     stack_by_name,
 )
 from lineledger.operators.merge import MergeConflict, upsert
-from lineledger.operators.audit import load_audit
+from lineledger.operators.audit import audit_row, load_audit
+from lineledger.operators.spread_join import heavy_keys, spread_left_join
 
 __all__ = [
     "distinct_rows",
@@ -14,5 +15,8 @@ __all__ = [
     "stack_by_name",
     "MergeConflict",
     "upsert",
+    "audit_row",
     "load_audit",
+    "heavy_keys",
+    "spread_left_join",
 ]

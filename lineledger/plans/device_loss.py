@@ -1,7 +1,7 @@
 """Which broadband lines lose their router or decoder next month.
 
 Examples are (line, month) pairs.  A line has a router or decoder in a month when it was
-sighted in that month, so the answer follows the dated sightings and not the device that
+sighted in that month's first days, as many in each month, so the answer follows the dated sightings and not the device that
 the history attaches to every month.  An example counts when the line had a device and is still
 present next month; the label says whether a device it had is no longer seen then.
 Lines that leave are no examples: that would be churn.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineledger.functions import month_of, try_compact_date, upper_key
+from lineledger.sources import workspace_root
+from lineledger.sources.store import new_commit_id
 
 CATEGORICAL = ("FAMILY", "brand_ds")
 NUMERIC = (
@@ -41,13 +43,16 @@ NUMERIC = (
 
 
 def line_months(
-    snapshots: DataFrame, qualifying: DataFrame, tv: DataFrame, routers: DataFrame
+    snapshots: DataFrame, qualifying: DataFrame, tv: DataFrame, routers: DataFrame, days: int = 31
 ) -> DataFrame:
     """One feature row per (FAMILY, PK, MES) with a non-NULL key, with what becomes of its devices next month.
 
     ``tv`` has FAMILY, customer_id, brand_ds, data_day_dt of decoder sightings;
-    ``routers`` has FAMILY, provcode_id, data_day_dt of router sightings.
+    ``routers`` has FAMILY, provcode_id, data_day_dt of router sightings.  Only the first ``days`` days of each
+    month count, so that a month still under way compares with whole ones.
     """
+    tv, routers = (seen.where(F.dayofmonth("data_day_dt") <= days) for seen in (tv, routers))
+    qualifying = qualifying.where(F.dayofmonth(try_compact_date("fecha_datos")) <= days)
     rows = snapshots.where(F.col("PK").isNotNull()).select(
         "FAMILY", "PK", "MES", "brand_ds", "customer_id", "PROVISIONING_CODE", "tariff_ds"
     )
@@ -122,7 +127,11 @@ def device_loss_model(examples: DataFrame, last_known: dt.date, newest: dt.date)
     train = labelled.where(F.col("MES") < F.lit(last_known))
     heldout = labelled.where(F.col("MES") == F.lit(last_known))
     score = usable.where(F.col("MES") == F.lit(newest))
-    fitted = _pipeline().fit(train)
+    folder = f"{workspace_root(examples.sparkSession)}/device-loss-{new_commit_id()}"
+    _pipeline().fit(train).save(folder)
+    # The stored model is free of its training summary.  That holds the session, which Spark can't send to tasks
+    # once any job of the session has used DataFrame.observe.
+    fitted = PipelineModel.load(folder)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     scored_heldout = fitted.transform(heldout)
     auc = evaluator.evaluate(scored_heldout)

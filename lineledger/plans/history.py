@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
@@ -29,7 +29,7 @@ from lineledger.config import (
     next_month,
 )
 from lineledger.functions import compact_day_range
-from lineledger.operators import first_per_key, load_audit, stack_by_name, upsert
+from lineledger.operators import audit_row, first_per_key, load_audit, stack_by_name, upsert
 from lineledger.plans.snapshot import base_order, enrich, monthly_snapshot, qualifying_base, snapshot_lookups
 from lineledger.plans.staging import decoders, routers, service_routers
 from lineledger.sources import Sources, TableStore
@@ -169,6 +169,8 @@ class FamilyRun:
     sources: Sources
     store: TableStore
     window: RunWindow
+    #: Snapshot rows of the run date's month, counted while the snapshot was stored.
+    current_rows: int | None = None
 
     @property
     def names(self) -> dict[str, str]:
@@ -196,7 +198,10 @@ class FamilyRun:
             service_router_table=store.read(n["service_routers"]),
             decoder_table=store.read(n["decoders"]),
         )
-        store.replace(n["snapshot"], snapshot, partition_by="MES")
+        counted = Observation()
+        in_month = F.count_if(F.col("MES") == F.lit(w.current_month)).alias("rows")
+        store.replace(n["snapshot"], snapshot.observe(counted, in_month), partition_by="MES")
+        self.current_rows = counted.get["rows"]
         self._step("snapshot", stop_after)
 
     def merge_months(self, mode: str) -> list[dt.date]:
@@ -247,7 +252,12 @@ class FamilyRun:
         return self.run(mode="backfill")
 
     def audit(self) -> DataFrame:
-        """Rows of the stored snapshot in the slice a daily refresh merges."""
+        """Rows of the stored snapshot in the slice a daily refresh merges.
+
+        They are known without reading the table where this run stored it.
+        """
+        if self.current_rows is not None:
+            return audit_row(self.store.spark, self.current_rows, self.family.name, self.window.start, self.window.run_date)
         slice_df = self.store.read(
             self.names["snapshot"], partitions=[self.window.current_month.isoformat()]
         )

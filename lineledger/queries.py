@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from lineledger import streaming as ST
 from lineledger.config import GMM, GMM_BRANDS, KRTV, KRTV_BRANDS, Family, RunWindow
-from lineledger.operators import load_audit as audit_rows
 from lineledger.operators import stack_by_name
 from lineledger.plans import approx as A
 from lineledger.plans import daily_load as D
@@ -126,14 +125,12 @@ def family_snapshots_combined(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per family, the snapshot rows in the slice a refresh merges, with the window."""
-    src = _sources(spark, source_dir)
-    month = SCENARIO.current_month
-    frames = []
-    for fam in (GMM, KRTV):
-        sl = snap.latest_per_month(fam, src.table("customer_base"), SCENARIO, base_since=month)
-        frames.append(audit_rows(sl.where(F.col("MES") == F.lit(month)), fam.name, SCENARIO.start, SCENARIO.run_date))
-    return stack_by_name(frames)
+    """Per family, the snapshot rows in the slice a refresh merges, counted while the snapshot is stored."""
+    store = fresh_store(spark)
+    runs = [_run(spark, source_dir, store, family) for family in (GMM, KRTV)]
+    for run in runs:
+        run.stage()
+    return stack_by_name([run.audit() for run in runs])
 
 
 # -- history scenarios -------------------------------------------------------
@@ -682,7 +679,8 @@ def device_loss_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that a line loses its router or decoder next month.
 
     Trained on the Sep-Oct and Oct-Nov transitions, evaluated on Nov-Dec
-    (held out), and applied to December lines.
+    (held out), and applied to December lines.  Devices are looked for in the first
+    18 days of every month, since December ends there.
     """
     src = _sources(spark, source_dir)
     base = src.table("customer_base")
@@ -700,5 +698,5 @@ def device_loss_model(spark: SparkSession, source_dir: str) -> DataFrame:
             ("KRTV", src.table("router_krtv").select("provcode_id", "data_day_dt")),
         ]
     ).where(F.col("data_day_dt") <= F.lit(SCENARIO.run_date))
-    examples = DL.line_months(snaps, qualifying, tv, routers).checkpoint()
+    examples = DL.line_months(snaps, qualifying, tv, routers, SCENARIO.run_date.day).checkpoint()
     return DL.device_loss_model(examples, dt.date(2024, 11, 1), SCENARIO.current_month)

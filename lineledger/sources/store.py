@@ -17,8 +17,7 @@ read exactly the folders it names, so
 * log entries are created with overwrite disabled, so two writers racing for
   the same version cannot both commit.
 
-Superseded commit folders stay on storage; ``unreferenced`` lists them so that
-a retention policy outside the job can expire them.
+Superseded commit folders stay on storage until a retention policy outside the job expires them.
 """
 
 from __future__ import annotations
@@ -276,29 +275,6 @@ class TableStore:
             self.spark.sql(f"DROP TABLE {table}")
         self.spark.catalog.createTable(table, path=folder, source="parquet", schema=rows.schema)
 
-    def unreferenced(self, name: str) -> list[str]:
-        """Commit folders that no longer belong to the current version."""
-        entry = self._latest(name)
-        live = set()
-        if entry is not None and entry["state"] == "live":
-            live = {(p, c) for p, cs in entry["data"].items() for c in cs}
-        base = self.table_path(name)
-        out = []
-        part = None if entry is None else entry.get("partition_by")
-        if part:
-            for pdir in self._fs.list_names(base):
-                if not pdir.startswith(f"{part}="):
-                    continue
-                value = pdir.split("=", 1)[1]
-                for cdir in self._fs.list_names(f"{base}/{pdir}"):
-                    if cdir.startswith(f"{_COMMIT}=") and (value, cdir.split("=", 1)[1]) not in live:
-                        out.append(f"{base}/{pdir}/{cdir}")
-        else:
-            for cdir in self._fs.list_names(base):
-                if cdir.startswith(f"{_COMMIT}=") and (_UNPARTITIONED, cdir.split("=", 1)[1]) not in live:
-                    out.append(f"{base}/{cdir}")
-        return out
-
     # -- writes --------------------------------------------------------------
     def markers(self, name: str) -> dict:
         """Markers stored with the current version (e.g. streaming batch ids)."""
@@ -408,24 +384,6 @@ class TableStore:
         self._commit(name, {**entry, "data": data}, entry["version"])
         return gone
 
-    def compact(self, name: str) -> list[str]:
-        """Rewrite every partition held in several commits as one commit.
-
-        Appending tables (e.g. a streaming quarantine) gain one commit per
-        batch; compacting keeps reads to one folder per partition.  Returns the
-        partitions rewritten; their old folders become unreferenced.
-        """
-        entry = self._live(name)
-        part = entry["partition_by"]
-        spread = sorted(p for p, cs in entry["data"].items() if len(cs) > 1)
-        if not spread:
-            return []
-        if part is None:
-            self.replace(name, self.read(name), markers=entry.get("markers", {}))
-        else:
-            self.rewrite_partitions(name, self.read(name, partitions=spread), spread)
-        return spread
-
     def check_columns(self, name: str, df: DataFrame) -> None:
         """Fail unless ``df`` has exactly the table's columns and types."""
         schema = self.schema(name)

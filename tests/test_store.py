@@ -59,13 +59,13 @@ def test_stale_writer_loses_the_race(spark):
         st._commit("t", entry, entry["version"])
 
 
-def test_superseded_folders_are_listed_not_deleted(spark):
+def test_superseded_folders_stay(spark):
     st = _store(spark)
     df = spark.createDataFrame([("a", 1, dt.date(2024, 9, 1))], SCHEMA)
     st.replace("t", df)
+    (old,) = st.commits("t")[""]
     st.replace("t", df)
-    old = st.unreferenced("t")
-    assert len(old) == 1 and os.path.isdir(old[0].replace("file:", ""))
+    assert os.path.isdir(f"{st.root}/t/commit={old}".replace("file:", "")) and st.commits("t")[""] != [old]
     assert st.read("t").count() == 1
 
 
@@ -80,16 +80,13 @@ def test_drop_then_recreate_with_new_columns(spark):
     assert st.read("t").columns == ["k", "v", "w", "MES"] and st.read("t").count() == 0
 
 
-def test_append_markers_and_compact(spark):
+def test_append_keeps_markers(spark):
     st = _store(spark)
     st.create_if_absent("q", SCHEMA)
     for i in range(3):
         st.append("q", spark.createDataFrame([(f"r{i}", i, None)], SCHEMA), markers={"stream:q": i})
     assert st.markers("q") == {"stream:q": 2}
     assert st.read("q").count() == 3
-    assert st.compact("q") == [""]
-    assert st.read("q").count() == 3 and st.markers("q") == {"stream:q": 2}
-    assert st.compact("q") == []
 
 
 def test_schema_mismatch_is_reported(spark):
