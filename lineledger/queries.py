@@ -645,7 +645,15 @@ def stream_base_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     ST.base_latest_stream(
         spark, GMM, f"{source_dir}/customer_base.parquet", store, "gmm_latest", f"{store.root}/_checkpoint", SCENARIO
     )
-    return store.read("gmm_latest")
+    return ST.newest_rows(store, "gmm_latest")
+
+
+def stream_service_month_routers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fixed services with the routers seen in the same month, or with none, from three streams."""
+    root = _stream_folder(spark)
+    routers = [(family, f"{source_dir}/{family.router_table}.parquet") for family in (GMM, KRTV)]
+    ST.service_routers_stream(spark, f"{source_dir}/services.parquet", routers, root, SCENARIO)
+    return ST.service_month_routers(spark, root)
 
 
 def stream_history_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

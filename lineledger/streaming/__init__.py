@@ -6,10 +6,12 @@ from lineledger.streaming.jobs import (
     decoders_stream,
     history_upsert_stream,
     late_quarantine_stream,
+    newest_rows,
     read_stream,
     router_activity_stream,
     routers_stream,
 )
+from lineledger.streaming.matches import service_month_routers, service_routers_stream
 
 __all__ = [
     "StreamRun",
@@ -17,7 +19,10 @@ __all__ = [
     "decoders_stream",
     "history_upsert_stream",
     "late_quarantine_stream",
+    "newest_rows",
     "read_stream",
     "router_activity_stream",
     "routers_stream",
+    "service_month_routers",
+    "service_routers_stream",
 ]

@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from lineledger.config import Family, RunWindow
-from lineledger.functions import month_of, try_compact_date
+from lineledger.functions import month_of, nulls_last_key, try_compact_date
 from lineledger.operators import first_per_key, upsert
+from lineledger.operators.relational import orderable
 from lineledger.plans import snapshot as snap
 from lineledger.plans.history import history_schema
 from lineledger.plans import staging
@@ -223,6 +224,13 @@ def _keep_newest(
     return first_per_key(both, ["PK", "MES"], snap.base_order(base_columns, both))
 
 
+def newest_rows(store: TableStore, table: str) -> DataFrame:
+    """The newest row per line and month of a table that ``base_latest_stream`` fills."""
+    rows = store.read(table)
+    base_columns = [c for c in rows.columns if c not in ("MES", "PK")]
+    return first_per_key(rows, ["PK", "MES"], snap.base_order(base_columns, rows))
+
+
 def base_latest_stream(
     spark: SparkSession,
     family: Family,
@@ -232,33 +240,38 @@ def base_latest_stream(
     checkpoint: str,
     window: RunWindow,
     every: str | None = None,
+    closes_after: str | None = None,
+    fold: int = 20,
 ) -> StreamRun:
     """Keep the newest qualifying base row per line and month as base rows stream in.
 
-    Each batch rewrites only the months it touches; late rows for a closed
-    month are merged like any other.
+    The newest rows live in Spark's state store.  A batch adds only the rows of the lines it touches to the table, so a
+    few late rows never rewrite a month.  ``newest_rows`` picks the newest of them; a month with more than ``fold`` additions is reduced to
+    these.  Months stay open, and late rows always count, unless ``closes_after`` (such as ``"60 days"``, from the month's first day)
+    closes them: then the state forgets a month once the stream is that far ahead, and later rows for it are ignored.
     """
     stream = read_stream(spark, base_path)
     base_columns = list(stream.columns)
     schema = latest_schema(stream.schema)
     store.create_if_absent(table, schema, partition_by="MES")
+    rows = snap.qualifying_base(family, stream, window).withColumn("month", F.col("MES").cast("timestamp"))
+    if closes_after:
+        rows = rows.withWatermark("month", closes_after)
+    others = [F.col(c) for c in orderable(stream, base_columns) if c != "fecha_datos"]
+    rank = nulls_last_key([-F.col("fecha_datos"), *others])
+    newest = rows.groupBy("month", "PK").agg(F.min_by(F.struct(*base_columns, "MES"), rank).alias("row"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         marker = _marker(store, table, checkpoint)
-        if _applied(store, table, marker, batch_id):
-            return
-        batch = batch.persist()
-        try:
-            months = _months(snap.qualifying_base(family, batch, window))
-            if months:
-                version = store.version(table)
-                kept = store.read(table, partitions=months)
-                newest = _keep_newest(family, batch, kept, window, base_columns)
-                store.rewrite_partitions(table, newest, months, markers={marker: batch_id}, read_version=version)
-        finally:
-            batch.unpersist()
+        if not _applied(store, table, marker, batch_id):
+            store.append(table, batch.select("row.*", "PK"), markers={marker: batch_id})
+        spread = [month for month, commits in store.commits(table).items() if len(commits) > fold]
+        if spread:
+            version = store.version(table)
+            kept = newest_rows(store, table).where(F.col("MES").isin(*[dt.date.fromisoformat(m) for m in spread]))
+            store.rewrite_partitions(table, kept, spread, read_version=version)
 
-    return _run(stream.writeStream.foreachBatch(apply), checkpoint, schema, every)
+    return _run(newest.writeStream.outputMode("update").foreachBatch(apply), checkpoint, schema, every)
 
 
 def history_upsert_stream(
