@@ -6,7 +6,7 @@ there and stands next to the token before it unmerged.  So each trie node only n
 its last token.  The words of a batch are walked depth first; words with a common
 prefix share its nodes, and each node is computed once.
 
-Every task keeps a bounded cache from white-space separated pieces to their ids, so
+Every task keeps a cache, bounded in bytes, from white-space separated pieces to their ids, so
 frequent pieces are encoded once.  The vocabulary is a file of the public ``tokenizers`` format
 with word-end suffixes; normalisation and pre-splitting follow that file's rules.
 """
@@ -31,6 +31,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 # Python's str.split also splits at these four, which are no white space in Unicode.
 _CONTROL = re.compile("[\x1c-\x1f]")
+#: Bytes that a cached word or piece takes besides its characters: two places in tables and three objects.
+_ENTRY = 350
 _SPACE = regex.compile(r"\p{White_Space}+")
 
 
@@ -45,7 +47,7 @@ def byte_letters() -> list[str]:
 class WordEncoder:
     """Encodes and decodes with the vocabulary in ``definition`` (the text of a tokenizer file)."""
 
-    def __init__(self, definition: str, cache_size: int = 500_000) -> None:
+    def __init__(self, definition: str, cache_bytes: int = 150_000_000, cache_pairs: int = 300_000) -> None:
         spec = json.loads(definition)
         model = spec["model"]
         self.end = model["end_of_word_suffix"]
@@ -59,7 +61,7 @@ class WordEncoder:
         self.words = regex.compile(split)
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.letters = byte_letters()
-        self.cache_size = cache_size
+        self.cache_bytes, self.cache_pairs = cache_bytes, cache_pairs
         self.adjacent: dict[tuple[str | None, str], bool] = {}
         self.forget()
 
@@ -88,7 +90,7 @@ class WordEncoder:
         """Whether ``token`` stays a token of its own after ``before`` (None: at the start)."""
         known = self.adjacent.get((before, token))
         if known is None:
-            if len(self.adjacent) > self.cache_size:
+            if len(self.adjacent) > self.cache_pairs:
                 self.adjacent.clear()
             expected = [token] if before is None else [before, token]
             known = self.merge([s for t in expected for s in self.symbols(t)]) == expected
@@ -147,12 +149,15 @@ class WordEncoder:
         for word, tokens in self.encode_words({*chain.from_iterable(words.values())} - self.word_ids.keys()).items():
             ids = array("I", [self.ids[t] for t in tokens])
             self.word_ids[word], self.word_text[word] = ids.tobytes(), self.decode(ids)
+            self.held += _ENTRY + 2 * len(word) + 4 * len(ids) + 2 * len(self.word_text[word])
         for piece, parts in words.items():
             if len(parts) == 1:
                 self.piece_ids[piece], self.piece_text[piece] = self.word_ids[parts[0]], self.word_text[parts[0]]
             else:
                 self.piece_ids[piece] = b"".join([self.word_ids[w] for w in parts])
                 self.piece_text[piece] = " ".join([self.word_text[w] for w in parts])
+                self.held += len(self.piece_ids[piece]) + 2 * len(self.piece_text[piece])
+            self.held += _ENTRY + 2 * len(piece)
 
     def forget(self) -> None:
         """Empties the caches; special tokens are words of their own."""
@@ -160,6 +165,7 @@ class WordEncoder:
         self.word_text = {t: t for t in self.special}
         self.piece_ids: dict[str, bytes] = {}
         self.piece_text: dict[str, str] = {}
+        self.held = 0
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens of ``ids`` with blanks between, as a vocabulary without a decoder asks for."""
@@ -168,7 +174,7 @@ class WordEncoder:
     def encode_batch(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """(ids as unsigned 32-bit integers of this machine, decoded text) of each text."""
         split = [[p for p in _SPACE.split(t) if p] if _CONTROL.search(t) else t.split() for t in texts]
-        if len(self.piece_ids) > self.cache_size:
+        if self.held > self.cache_bytes:
             self.forget()
         self.learn({*chain.from_iterable(split)} - self.piece_ids.keys())
         for pieces in split:

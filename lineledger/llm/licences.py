@@ -2,10 +2,11 @@
 
 Templates are short notices with a label, taken from licence texts, file headers and
 identifiers.  Each has a mandatory key phrase.  Words are ranked by how rare they are in
-the corpus (inverse document frequency, counted over all documents), and a file is searched
-only for the rarest word of each key phrase.  As the phrase must stand word for word,
-this finds every place where a notice can be, however its other words are put.  The
-share of all template words in their places is the score.
+the corpus (inverse document frequency, counted over all documents), and the rarest words of each key phrase are
+indexed with their positions.  A file's licence words are looked up, rarest first.  Each tells where a notice would have to start, and
+only starts on which all rare words of a template agree are left.  There the key phrase must stand word for word.  So
+every place where a notice can be is found, however its other words are put.  The share of all template words in their places is the
+score.
 """
 
 from __future__ import annotations
@@ -121,34 +122,50 @@ def document_frequency(docs: DataFrame, text_col: str, templates: Sequence[Templ
 
 
 class LicenceIndex:
-    """Postings of the key phrases' rarest words: word -> (template, position in its notice)."""
+    """Postings of the rarest words of each key phrase: word -> (template, position in its notice)."""
 
-    def __init__(self, templates: Sequence[Template], documents: int, frequency: dict[str, int]) -> None:
+    def __init__(self, templates: Sequence[Template], documents: int, frequency: dict[str, int], rare_words: int = 3) -> None:
         self.templates: list[tuple[Template, list[bytes], list[bytes], int]] = []
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
+        #: How many words of each template are in the postings; all of them have to agree on a place.
+        self.needed: list[int] = []
+        self.idf: dict[bytes, float] = {}
         for n, template in enumerate(templates):
             notice, key = file_words(template.notice), file_words(template.key)
             key_at = next(i for i in range(len(notice)) if notice[i : i + len(key)] == key)
-            idf = [math.log((1 + documents) / (1 + frequency.get(w.decode(), 0))) for w in key]
-            rarest = idf.index(max(idf))
+            self.idf |= {w: math.log((1 + documents) / (1 + frequency.get(w.decode(), 0))) for w in key}
+            rarest = sorted(range(len(key)), key=lambda i: -self.idf[key[i]])[:rare_words]
             self.templates.append((template, notice, key, key_at))
-            self.postings.setdefault(key[rarest], []).append((n, key_at + rarest))
+            self.needed.append(len(rarest))
+            for i in rarest:
+                self.postings.setdefault(key[i], []).append((n, key_at + i))
         self.lookup = frozenset(self.postings)
 
-    def scan(self, words: list[bytes]) -> list[tuple[Template, int, float]]:
-        """(template, first word's position, score) of every notice, in order of position for each rare word."""
-        found = []
-        for rare in self.lookup.intersection(words):
-            at = -1
+    def candidates(self, words: list[bytes]) -> dict[int, tuple[int, set[int]]]:
+        """By template: how many of its rare words were looked up, and the starts on which these agree."""
+        agreed: dict[int, tuple[int, set[int]]] = {}
+        for rare in sorted(self.lookup.intersection(words), key=lambda w: -self.idf[w]):
+            places, at = [], -1
             for _ in range(words.count(rare)):
                 at = words.index(rare, at + 1)
-                for n, offset in self.postings[rare]:
-                    template, notice, key, key_at = self.templates[n]
-                    start = at - offset
-                    if start + key_at < 0 or words[start + key_at : start + key_at + len(key)] != key:
-                        continue
-                    same = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice))
-                    found.append((template, max(0, start), same / len(notice)))
+                places.append(at)
+            for n, offset in self.postings[rare]:
+                count, starts = agreed.get(n, (0, None))
+                if starts is None or starts:
+                    here = {at - offset for at in places}
+                    agreed[n] = count + 1, here if starts is None else starts & here
+        return agreed
+
+    def scan(self, words: list[bytes]) -> list[tuple[Template, int, float]]:
+        """(template, first word's position, score) of every notice."""
+        found = []
+        for n, (count, starts) in self.candidates(words).items():
+            template, notice, key, key_at = self.templates[n]
+            for start in starts if count == self.needed[n] else ():
+                if start + key_at < 0 or words[start + key_at : start + key_at + len(key)] != key:
+                    continue
+                same = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice))
+                found.append((template, max(0, start), same / len(notice)))
         return found
 
 

@@ -46,8 +46,12 @@ def fill_targets(sources: DataFrame, max_copies: int = 3) -> DataFrame:
 def plan_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` (id, source, size, perhaps more) with ``source_size``, ``target`` and ``copies``.
 
-    ``targets`` has source, source_size and target.  A source of size 0 yields no copies.
+    ``targets`` has source, source_size and target.  A source of size 0 yields no copies.  Further columns that
+    have the name of a new one are replaced.
     """
+    own = ("id", "source", "size")
+    more = [c for c in docs.columns if c not in (*own, "source_size", "target", "copies")]
+    docs = docs.select(*own, F.struct(F.lit(0).alias("none"), *[F.col(c).alias(f"more_{c}") for c in more]).alias("more"))
     rate = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * UNIT)).otherwise(0).cast("long")
     offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce(F.col("source"), F.lit("\0"))), F.lit(UNIT))
     rates = targets.select(F.col("source").alias("of"), "source_size", "target", rate.alias("step"), offset.alias("offset"))
@@ -58,14 +62,14 @@ def plan_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     totals = rows.groupBy("source", "part").agg(F.sum("step").alias("total"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(F.col("source").alias("of"), F.col("part").alias("in"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("start"))
-    along = Window.partitionBy("source", "part").orderBy("size", "id", *[c for c in docs.columns if c not in ("source", "size", "id")])
+    along = Window.partitionBy("source", "part").orderBy("size", "id", "more")
     summed = rows.withColumn("upto", F.sum("step").over(along.rowsBetween(Window.unboundedPreceding, 0)))
     end = F.col("start") + F.col("upto") + F.col("offset")
     copies = F.floor(end / UNIT) - F.floor((end - F.col("step")) / UNIT)
     return (
         summed.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in")))
         .withColumn("copies", copies.cast("int"))
-        .select(*docs.columns, "source_size", "target", "copies")
+        .select(*own, *[F.col("more")[f"more_{c}"].alias(c) for c in more], "source_size", "target", "copies")
     )
 
 

@@ -60,7 +60,7 @@ def allot(counts: dict[int, int], owners: list[int], shards: int) -> list[tuple[
 
 
 def assign_shards(docs: DataFrame, key: Column, shards: int, points: int = 64) -> DataFrame:
-    """``docs`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
+    """``docs`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard), which replace columns of these names.
 
     Shards differ by one document at most.  Rows with equal or null keys are spread
     like any others; ``docs`` should be narrow, since its rows are shuffled.
@@ -73,18 +73,19 @@ def assign_shards(docs: DataFrame, key: Column, shards: int, points: int = 64) -
         middle = (low + high) // 2
         return F.when(F.col("hash") <= ring[middle][0], arc_of(low, middle)).otherwise(arc_of(middle + 1, high))
 
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(key).alias("hash"))
     order = Window.partitionBy("arc").orderBy("hash", "row")
     placed = stored(rows.withColumn("arc", arc_of(0, len(ring))).select("row", "arc", (F.row_number().over(order) - 1).alias("nth")))
     counts = {r["arc"]: r["n"] for r in placed.groupBy("arc").agg(F.count("*").alias("n")).collect()}
     runs = allot(counts, [shard for _, shard in ring], shards)
     if not runs:
-        return placed.select("row.*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+        return placed.select(*kept, F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     by_arc: dict[int, list] = {}
     for run in runs:
         by_arc.setdefault(run[0], []).append(run)
     table = docs.sparkSession.createDataFrame([(a, [x[1:] for x in r]) for a, r in by_arc.items()], "arc int, runs array<struct<start:long,end:long,to:int,base:long>>")
     run = F.filter("runs", lambda x: (x["start"] <= F.col("nth")) & (F.col("nth") < x["end"]))[0]
     return placed.join(F.broadcast(table), "arc").select("row", "nth", run.alias("run")).select(
-        "row.*", F.col("run.to").alias("shard"), (F.col("run.base") + F.col("nth") - F.col("run.start")).alias("slot")
+        *kept, F.col("run.to").alias("shard"), (F.col("run.base") + F.col("nth") - F.col("run.start")).alias("slot")
     )

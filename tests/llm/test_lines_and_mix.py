@@ -79,7 +79,7 @@ def test_mix_repeats_whole_rows(spark):
 
 
 def test_shards_are_even_and_slots_gapless(spark):
-    ids = spark.range(1003).withColumn("shard", F.lit("clash")).withColumnRenamed("shard", "shard_")
+    ids = spark.range(1003).withColumn("shard", F.lit("clash"))
     eight = assign_shards(ids, F.col("id"), 8)
     slots = {}
     for r in eight.collect():

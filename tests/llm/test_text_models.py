@@ -96,6 +96,32 @@ def test_licence_places(spark):
     ]
 
 
+def test_every_place_of_a_phrase_is_found():
+    rng = random.Random(4)
+    index = licences.LicenceIndex(licences.PHRASES + licences.NOTICES, 100, {"license": 40, "cc": 3, "by": 90, "rights": 5})
+    for _ in range(300):
+        words = licences.file_words(" ".join(rng.choice("cc by all rights reserved general public license gnu the mit".split()) for _ in range(rng.randrange(60))))
+        phrases = [(t.label, t.key.encode().split()) for t in licences.PHRASES]
+        expected = sorted((label, i) for label, key in phrases for i in range(len(words)) if words[i : i + len(key)] == key)
+        assert sorted((t.label, at) for t, at, _ in index.scan(words) if t.base) == expected
+        labels = {t.label for t in licences.NOTICES if t.key.encode().split() in [words[i : i + len(t.key.split())] for i in range(len(words))]}
+        assert {t.label for t, *_ in index.scan(words) if not t.base} == labels
+
+
+def test_cached_words_stay_within_their_bytes():
+    # Made-up words without spaces, none of which occurs twice.
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    bounded, library = bpe.WordEncoder(definition, cache_bytes=200_000), Tokenizer.from_str(definition)
+    rng = random.Random(6)
+    for _ in range(20):
+        texts = ["".join(chr(rng.randrange(0x4E00, 0x4F00)) for _ in range(60)) for _ in range(20)]
+        for text, (ids, decoded) in zip(texts, bounded.encode_batch(texts)):
+            expected = library.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids, dtype=np.uint32).tolist() == expected and decoded == library.decode(expected, skip_special_tokens=False)
+        assert bounded.held < 200_000 + 20 * 6000
+
+
 def test_licence_texts_and_headers():
     notices = {
         "Licensed under the MIT License": "mit",
