@@ -28,19 +28,17 @@ def heavy_keys(rows: DataFrame, key: Column, share: float = SHARE) -> list[str]:
     return [t["item"] for t in counts["top"] or [] if t["item"] is not None and t["count"] > share * counts["rows"]]
 
 
-def spread_left_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[Column, str]], heavy: Sequence[str]) -> DataFrame:
+def spread_left_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[Column, str]], heavy: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each row of ``left`` with the ``right`` rows whose columns equal its keys, or with NULLs.
 
-    ``keys`` pairs an expression over ``left`` with a column of ``right``; the first pair holds the ``heavy`` values.  The result has
-    the columns ``left`` (a struct of the left row) and ``right``.
+    Columns of both sides are reached as ``left.<name>`` and ``right.<name>``, in ``keys`` as in the result.  ``keys`` pairs an expression over
+    the left side with a column of the right one; the first pair holds the ``heavy`` values, whose rows are dealt out by the left columns ``by``.
     """
-    l = left.select(F.struct("*").alias("left"), *[k.alias(f"k{i}") for i, (k, _) in enumerate(keys)])
-    r = right.select(F.struct("*").alias("right"), *[F.col(c).alias(f"r{i}") for i, (_, c) in enumerate(keys)])
-    same = [F.col(f"k{i}") == F.col(f"r{i}") for i in range(len(keys))]
+    same = [key == F.col(f"right.{column}") for key, column in keys]
     if heavy:
-        number = F.pmod(F.xxhash64("left"), F.lit(SPREAD)).cast("int")
-        l = l.withColumn("number", F.when(F.col("k0").isin(*heavy), number).otherwise(0))
-        copies = F.when(F.col("r0").isin(*heavy), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
-        r = r.withColumn("copy", F.explode(copies))
-        same.append(F.col("number") == F.col("copy"))
-    return l.join(r, same, "left").select("left", "right")
+        key, column = keys[0]
+        number = F.pmod(F.xxhash64(*[F.col(f"left.{c}") for c in by]), F.lit(SPREAD)).cast("int")
+        copies = F.when(F.col(column).isin(*heavy), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+        right = right.withColumn("__copy", F.explode(copies))
+        same.append(F.when(key.isin(*heavy), number).otherwise(0) == F.col("right.__copy"))
+    return left.alias("left").join(right.alias("right"), same, "left")

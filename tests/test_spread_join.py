@@ -26,7 +26,7 @@ def test_a_frequent_key_is_spread_and_rows_stay_the_same(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = spread_left_join(left, right, [(F.col("k"), "k")], ["hot"])
+        joined = spread_left_join(left, right, [(F.col("left.k"), "k")], ["hot"], ["id"])
         where = joined.where("left.k = 'hot'").groupBy(F.spark_partition_id().alias("task")).count().collect()
         got = sorted((r.id, r.v or 0) for r in joined.select("left.id", "right.v").collect())
     finally:
