@@ -47,7 +47,7 @@ def byte_letters() -> list[str]:
 class WordEncoder:
     """Encodes and decodes with the vocabulary in ``definition`` (the text of a tokenizer file)."""
 
-    def __init__(self, definition: str, cache_bytes: int = 150_000_000, cache_pairs: int = 300_000) -> None:
+    def __init__(self, definition: str, cache_bytes: int = 300_000_000, cache_pairs: int = 300_000) -> None:
         spec = json.loads(definition)
         model = spec["model"]
         self.end = model["end_of_word_suffix"]
