@@ -56,13 +56,18 @@ class WordEncoder:
         self.names = {i: t for t, i in (self.ids | self.special).items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.rank = {(a, b): n for n, (a, b) in enumerate(pairs)}
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.ids)
+        self.makers: dict[str, list[tuple[int, str, str]]] = {}
+        for (a, b), n in self.rank.items():
+            self.makers.setdefault(a + b, []).append((n, a, b))
+        self.lengths = {"": self.lengths_by_tail(""), self.end: self.lengths_by_tail(self.end)}
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split)
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.letters = byte_letters()
         self.cache_bytes, self.cache_pairs = cache_bytes, cache_pairs
-        self.adjacent: dict[tuple[str | None, str], bool] = {}
+        self.adjacent: dict[tuple[str, str], bool] = {}
+        self.whole: dict[str, bool] = {}
+        self.edges: tuple[dict[str, list | None], dict[str, list | None]] = ({}, {})
         self.forget()
 
     def merge(self, symbols: list[str]) -> list[str]:
@@ -86,22 +91,79 @@ class WordEncoder:
             return [*stem[:-1], stem[-1] + self.end]
         return [*token]
 
+    def lengths_by_tail(self, suffix: str) -> dict[str, list[int]]:
+        """Lengths of the tokens of three letters or more, suffix not counted, by their last three letters."""
+        found: dict[str, set[int]] = {}
+        for token in self.ids:
+            stem = token.removesuffix(self.end)
+            if len(stem) > 2 and token == stem + suffix:
+                found.setdefault(stem[-3:], set()).add(len(stem))
+        return {tail: sorted(lengths, reverse=True) for tail, lengths in found.items()}
+
+    def is_whole(self, token: str) -> bool:
+        """Whether the letters of ``token`` alone merge into it."""
+        known = self.whole.get(token)
+        if known is None:
+            known = self.whole[token] = self.merge(self.symbols(token)) == [token]
+        return known
+
+    def edge(self, token: str, right: bool) -> list[tuple[str, int]] | None:
+        """What stands at one edge of ``token`` while it is merged: each part with the rank at which it is merged on.
+
+        None if several merges make one of the parts, so that the ranks alone don't tell.
+        """
+        known = self.edges[right]
+        if token not in known:
+            makers = self.makers.get(token, [])
+            if not makers:
+                known[token] = [(token, len(self.rank))]
+            elif len(makers) > 1:
+                known[token] = None
+            else:
+                rank, *halves = makers[0]
+                inner = self.edge(halves[right], right)
+                known[token] = inner and [*inner[:-1], (inner[-1][0], rank), (token, len(self.rank))]
+        return known[token]
+
+    def stay_apart(self, before: str, token: str) -> bool:
+        """Whether no merge crosses the border of two neighbouring tokens.
+
+        Parts grow at both sides of the border in order of rank.  They merge across it if that comes before
+        either is merged on within its token; of equal merges, the one further left is first.
+        """
+        left, right = self.edge(before, True), self.edge(token, False)
+        if left is None or right is None:
+            return self.merge([*self.symbols(before), *self.symbols(token)]) == [before, token]
+        i = j = 0
+        while True:
+            (a, a_on), (b, b_on) = left[i], right[j]
+            across = self.rank.get((a, b))
+            if across is not None and across < a_on and across <= b_on:
+                return False
+            if i + 1 == len(left) and j + 1 == len(right):
+                return True
+            if a_on <= b_on:
+                i += 1
+            else:
+                j += 1
+
     def can_follow(self, before: str | None, token: str) -> bool:
         """Whether ``token`` stays a token of its own after ``before`` (None: at the start)."""
+        if before is None:
+            return self.is_whole(token)
         known = self.adjacent.get((before, token))
         if known is None:
             if len(self.adjacent) > self.cache_pairs:
                 self.adjacent.clear()
-            expected = [token] if before is None else [before, token]
-            known = self.merge([s for t in expected for s in self.symbols(t)]) == expected
-            self.adjacent[before, token] = known
+            known = self.adjacent[before, token] = self.is_whole(token) and self.stay_apart(before, token)
         return known
 
     def last_token(self, word: str, end: int, last: list[str | None], suffix: str = "") -> str:
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end] + suffix
-            if token in self.ids and self.can_follow(last[start], token):
-                return token
+        for length in (*self.lengths[suffix].get(word[max(0, end - 3) : end], ()), 2, 1):
+            if length <= end:
+                token = word[end - length : end] + suffix
+                if token in self.ids and self.can_follow(last[end - length], token):
+                    return token
         raise ValueError(f"the vocabulary cannot encode {word[:end]!r}")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[str]]:

@@ -141,3 +141,18 @@ def test_licence_texts_and_headers():
     index = licences.LicenceIndex(licences.PHRASES + licences.NOTICES, 10000, {"mit": 1202, "license": 199, "released": 63, "the": 5875})
     found = {text: ",".join(sorted({t.label for t, _, _ in index.scan(licences.file_words(text))})) for text in notices}
     assert found == notices
+
+
+def test_token_borders_equal_plain_merging():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.WordEncoder(file.read())
+    rng = random.Random(4)
+    tokens = [t for t in encoder.ids if t not in encoder.special]
+    short = [t for t in tokens if len(t.removesuffix(encoder.end)) < 4]
+    for known in [tokens] * 5000 + [short] * 5000:
+        before, token = rng.choice(known).removesuffix(encoder.end), rng.choice(known)
+        # Repeated letters leave several equal merges to choose from.
+        for after in {token, before, before + encoder.end} & encoder.ids.keys():
+            if before in encoder.ids:
+                merged = encoder.merge([*encoder.symbols(before), *encoder.symbols(after)])
+                assert encoder.can_follow(before, after) == (merged == [before, after])
