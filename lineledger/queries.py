@@ -276,7 +276,7 @@ def month_close_all(spark: SparkSession, source_dir: str) -> DataFrame:
     store.export(H.UNIFIED, published)
     for view in views:
         spark.catalog.dropTempView(view)
-    return spark.table(published)
+    return spark.table(published).select(*store.schema(H.UNIFIED).fieldNames())
 
 
 def rebuild_for_new_shard(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -255,25 +255,55 @@ class TableStore:
     def export(self, name: str, table: str) -> None:
         """Publish the current rows as the Spark table ``table``, readable by any tool under its name.
 
-        The rows go to a new folder, and then the table's location is switched to it.  Earlier
-        folders stay, so running readers finish.  A table of that name that was not published from
-        here is an error.
+        A partitioned table stays partitioned (that column is then its last), so readers skip what they don't
+        need.  Its partitions point at the files that the store holds already: nothing is copied,
+        and partitions switch one after the other.  Other tables are written to a new folder and switch at
+        once.  Earlier files stay, so running readers finish.  A table of that name that
+        was not published from here is an error.
         """
-        rows = self.read(name)
+        part, schema = self.partition_column(name), self.schema(name)
         home = f"{self.table_path(name)}/_published"
-        folder = f"{home}/{new_commit_id()}"
-        rows.write.parquet(folder)
+        if part is None:
+            folder = f"{home}/{new_commit_id()}"
+            self.read(name).write.parquet(folder)
+        else:
+            folder = f"{home}/by-{part}"
+            schema = StructType([f for f in schema.fields if f.name != part] + [schema[part]])
         if self.spark.catalog.tableExists(table):
             details = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
             if not details.get("Location", "").rsplit("/", 1)[0].endswith(home.split(":", 1)[-1]):
                 raise StoreError(f"{table} exists and was not published from {name}")
-            if self.spark.table(table).schema.simpleString() == rows.schema.simpleString():
+            partitioned = "# Partition Information" in details
+            if self.spark.table(table).schema.simpleString() != schema.simpleString() or partitioned != (part is not None):
+                # The table is external: this forgets its old columns and keeps all files.
+                self.spark.sql(f"DROP TABLE {table}")
+            elif part is None:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-                self.spark.catalog.refreshTable(table)
-                return
-            # The table is external: this forgets its old columns and keeps all files.
-            self.spark.sql(f"DROP TABLE {table}")
-        self.spark.catalog.createTable(table, path=folder, source="parquet", schema=rows.schema)
+        if not self.spark.catalog.tableExists(table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            layout = "" if part is None else f"PARTITIONED BY (`{part}`)"
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION '{folder}'")
+        if part is not None:
+            self._point_partitions(name, part, table)
+        self.spark.catalog.refreshTable(table)
+
+    def _point_partitions(self, name: str, part: str, table: str) -> None:
+        """Give ``table`` exactly the partitions of ``name``, each located at its current files."""
+        now = self.commits(name)
+        before = {r["partition"].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        for value, commits in sorted(now.items()):
+            folder = f"{self.table_path(name)}/{part}={value}/{_COMMIT}={commits[-1]}"
+            if len(commits) > 1:
+                # A partition has one location, so rows that came in several commits are first brought together.
+                folder = f"{self.table_path(name)}/_published/{part}={value}/{new_commit_id()}"
+                self.read(name, [value]).drop(part).write.parquet(folder)
+            spec = f"PARTITION (`{part}` = '{value}')"
+            if value in before:
+                self.spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folder}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{folder}'")
+        for value in before - now.keys():
+            self.spark.sql(f"ALTER TABLE {table} DROP PARTITION (`{part}` = '{value}')")
 
     # -- writes --------------------------------------------------------------
     def markers(self, name: str) -> dict:

@@ -89,3 +89,30 @@ def test_a_published_table_follows_its_source(spark):
     with pytest.raises(StoreError):
         other.export("others", "published_numbers")
     assert spark.table("published_numbers").count() == 2
+
+
+def test_a_published_table_keeps_its_months_apart(spark):
+    store = Q.fresh_store(spark)
+    rows = spark.sql("SELECT id, make_date(2024, CAST(id % 3 + 1 AS int), 1) AS MES, 'a' AS v FROM range(9)")
+    store.replace("months", rows, partition_by="MES")
+    store.export("months", "published_months")
+    assert_same(spark.table("published_months"), rows.toPandas()[["id", "v", "MES"]])
+
+    def files():
+        return {(r.MES.month, r.f) for r in spark.table("published_months").select("MES", F.input_file_name().alias("f")).collect()}
+
+    first = files()
+    march = spark.sql("SELECT 50L AS id, DATE'2024-03-01' AS MES, 'b' AS v")
+    store.rewrite_partitions("months", march, ["2024-03-01"])
+    store.delete_partitions("months", ["2024-01-01"])
+    store.append("months", spark.sql("SELECT 60L AS id, DATE'2024-04-01' AS MES, 'c' AS v"))
+    store.append("months", spark.sql("SELECT 61L AS id, DATE'2024-04-01' AS MES, 'c' AS v"))
+    store.export("months", "published_months")
+    assert_same(spark.table("published_months"), store.read("months").toPandas()[["id", "v", "MES"]])
+    # February was not touched: readers still get the same files.
+    assert {f for f in files() if f[0] == 2} == {f for f in first if f[0] == 2}
+    one = spark.table("published_months").where("MES = DATE'2024-03-01'")
+    assert len(one.inputFiles()) == 1 and [r.id for r in one.collect()] == [50]
+    store.replace("months", rows.drop("v"), partition_by="MES")
+    store.export("months", "published_months")
+    assert spark.table("published_months").columns == ["id", "MES"]
