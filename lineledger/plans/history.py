@@ -14,11 +14,12 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from lineledger.config import (
+    BASE_KEY_PARTS,
     FAMILIES,
     HISTORY_COLUMNS,
     HISTORY_KEY,
@@ -28,7 +29,7 @@ from lineledger.config import (
     month_start,
     next_month,
 )
-from lineledger.functions import compact_day_range
+from lineledger.functions import compact_date
 from lineledger.operators import audit_row, first_per_key, load_audit, stack_by_name, upsert
 from lineledger.plans.snapshot import base_order, enrich, monthly_snapshot, qualifying_base, snapshot_lookups
 from lineledger.plans.staging import decoders, routers, service_routers
@@ -379,53 +380,63 @@ def replay_daily(
     """Rebuild a history as daily refreshes from ``first_run`` to ``last_run`` leave it.
 
     One merge per run date, in date order, each merging that run's snapshot
-    rows for the run's month.  Routers and services have no upper date bound,
-    so their lookup is the same for every run and is staged once; decoders are
-    bounded by the run date and are reduced per run from a stored table of
-    first sightings; each run reads only its month of the customer base.
+    rows for the run's month.  Merging a row with the values it already has
+    changes nothing, so a run only merges the rows that differ from the run
+    before; those of all runs are worked out and stored in one pass.
     """
     n = table_names(family)
-    full = RunWindow(start, last_run)
-    srb, _ = snapshot_lookups(family, sources, full)
-    store.replace(n["service_routers"] + "_best", srb)
-    best_sr = store.read(n["service_routers"] + "_best")
-    first_seen = decoders_first_seen(family, sources, full)
-    store.replace(n["decoders"] + "_first_seen", first_seen)
-    seen = store.read(n["decoders"] + "_first_seen")
-    base = sources.table("customer_base")
-    base_columns = list(base.columns)
-    ensure_history(store, n["history"], base.schema)
-    # The qualifying base rows of the replayed months are read from the source
-    # once and stored by month; each run then reads only its own month.
-    staged = n["snapshot"] + "_replay_base"
-    store.replace(
-        staged,
-        qualifying_base(family, base, full, base_since=month_start(first_run)),
-        partition_by="MES",
-    )
+    ensure_history(store, n["history"], sources.table("customer_base").schema)
+    staged = n["snapshot"] + "_changes"
+    store.replace(staged, snapshot_changes(family, sources, start, first_run, last_run), partition_by="RUN_DATE")
     day = first_run
     while day <= last_run:
-        window = RunWindow(start, day)
-        dec = seen.where(F.col("first_day") <= F.lit(day)).groupBy("customer_id", "brand_ds").agg(
-            F.min("DECO_MODEL").alias("DECO_MODEL")
-        )
-        decb = dec.select(
-            F.col("customer_id").alias("__dec_customer_id"),
-            F.col("brand_ds").alias("__dec_brand_ds"),
-            "DECO_MODEL",
-        )
-        month_rows = store.read(staged, partitions=[window.current_month.isoformat()]).where(
-            compact_day_range("fecha_datos", window.current_month, day)
-        )
-        latest = first_per_key(month_rows, ["PK", "MES"], base_order(base_columns, month_rows)).select(
-            *base_columns, "MES", "PK"
-        )
-        rows = enrich(family, latest, (best_sr, decb), base_columns)
-        merge_slice(store, n["history"], rows, [window.current_month], unique_source=True)
+        rows = store.read(staged, partitions=[day.isoformat()]).drop("RUN_DATE")
+        merge_slice(store, n["history"], rows, [month_start(day)], unique_source=True)
         day += dt.timedelta(days=1)
     return store.read(n["history"])
 
 
+def snapshot_changes(
+    family: Family, sources: Sources, start: dt.date, first_run: dt.date, last_run: dt.date
+) -> DataFrame:
+    """Rows that each daily run adds to or changes in the snapshot of its month, with their ``RUN_DATE``.
+
+    Routers and services have no upper date bound, so what a line gets from them
+    only changes with the columns it is matched on; decoders count from the day
+    they are first seen.  Rows with a NULL key are returned for every run, since
+    every merge inserts them again.
+    """
+    window = RunWindow(start, last_run)
+    base = sources.table("customer_base")
+    columns = list(base.columns)
+    rows = qualifying_base(family, base, window, base_since=month_start(first_run)).withColumn(
+        "RUN_DATE", F.greatest(compact_date("fecha_datos"), F.lit(first_run))
+    )
+    newest = first_per_key(rows, ["PK", "MES", "RUN_DATE"], base_order(columns, rows))
+    line = Window.partitionBy("PK", "MES").orderBy("RUN_DATE")
+    matched_on = F.struct(*BASE_KEY_PARTS)
+    last_day = F.least(F.last_day("MES"), F.lit(last_run))
+    periods = (
+        newest.withColumn("__same", matched_on.eqNullSafe(F.lag(matched_on).over(line)))
+        .where(F.col("PK").isNull() | ~F.col("__same"))
+        .withColumn("__until", F.coalesce(F.date_sub(F.lead("RUN_DATE").over(line), 1), last_day))
+    )
+    seen = decoders_first_seen(family, sources, window).groupBy("customer_id", "brand_ds").agg(
+        F.collect_list(F.struct("first_day", "DECO_MODEL")).alias("__decoders")
+    )
+    later = F.filter(F.col("__decoders.first_day"), lambda d: (d > F.col("RUN_DATE")) & (d <= F.col("__until")))
+    changed = F.array_distinct(F.concat(F.array("RUN_DATE"), F.coalesce(later, F.array().cast("array<date>"))))
+    runs = F.when(F.col("PK").isNull(), F.sequence("RUN_DATE", "__until")).otherwise(changed)
+    by_then = F.filter("__decoders", lambda d: d["first_day"] <= F.col("RUN_DATE"))
+    latest = (
+        periods.join(seen, ["customer_id", "brand_ds"], "left")
+        .withColumn("RUN_DATE", F.explode(runs))
+        .withColumn("DECO_MODEL", F.array_min(F.transform(by_then, lambda d: d["DECO_MODEL"])))
+    )
+    service_router, _ = snapshot_lookups(family, sources, window)
+    return enrich(family, latest, (service_router, None), [*columns, "RUN_DATE"]).hint("rebalance", "RUN_DATE")
+
+
 def decoders_first_seen(family: Family, sources: Sources, window: RunWindow) -> DataFrame:
     """First day in the window each (customer, brand, decoder model) was seen."""
     raw = sources.table(family.tv_table)
